@@ -84,3 +84,113 @@ def weekly_genre_kpis(spark: SparkSession, root: str) -> DataFrame:
 def monthly_genre_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Daily KPIs computed over whole calendar months."""
     return kpis.monthly_genre_kpis(enriched(spark, root))
+
+
+def _warehouse(spark: SparkSession, root: str, label: str, kinds=("daily", "hourly"),
+               with_staging: bool = True):
+    """A working warehouse under the shared folder holding the given target and staging tables."""
+    from .plans.batch import Warehouse
+    from .sources.tables import read_table
+
+    run = workspace.new_run_dir(spark, label)
+    wh = Warehouse(spark, f"{run}/warehouse")
+    for kind in kinds:
+        wh.create_target(kind, read_table(spark, root, f"wh_{kind}_kpis"))
+        if with_staging:
+            wh.put_staging(kind, read_table(spark, root, f"stage_{kind}_kpis"), mode="overwrite")
+    return run, wh
+
+
+def batch_dates(spark: SparkSession, root: str) -> DataFrame:
+    """The dates each staged KPI batch will replace in its target."""
+    from pyspark.sql import functions as F
+
+    from .operators import loading
+    from .sources.tables import read_table
+
+    parts = [loading.batch_dates(read_table(spark, root, f"stage_{kind}_kpis"))
+             .select(F.lit(kind).alias("kpi_table"), "date") for kind in ("daily", "hourly")]
+    return parts[0].unionByName(parts[1])
+
+
+def staging_repeat_check(spark: SparkSession, root: str) -> DataFrame:
+    """Staged KPI rows staged twice, per table and date."""
+    from .operators import loading
+    from .sources.tables import read_table
+
+    parts = [loading.staging_repeat_check(read_table(spark, root, f"stage_{kind}_kpis"), kind)
+             for kind in ("daily", "hourly")]
+    return parts[0].unionByName(parts[1])
+
+
+def _load(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    run, wh = _warehouse(spark, root, f"load-{kind}", kinds=(kind,))
+    wh.load(kind)
+    return wh.read_target(kind)
+
+
+def load_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Load the staged daily batch into the daily target by replacing whole dates."""
+    return _load(spark, root, "daily")
+
+
+def load_hourly_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Load the staged hourly batch into the hourly target by replacing whole dates."""
+    return _load(spark, root, "hourly")
+
+
+def backfill_daily_kpis(spark: SparkSession, root: str, first: str = "2024-03-10",
+                        last: str = "2024-03-16") -> DataFrame:
+    """Recompute daily KPIs of a date range from history and replace exactly those dates."""
+    from .plans.batch import backfill_daily
+
+    run, wh = _warehouse(spark, root, "backfill", kinds=("daily",), with_staging=False)
+    backfill_daily(_prepared(spark, root), wh, first, last)
+    return wh.read_target("daily")
+
+
+def extract_source_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Land tracks, users and streams as raw CSV files; one row per file with its row count."""
+    from .plans.batch import land_raw
+
+    return land_raw(spark, read_sources(spark, root), workspace.new_run_dir(spark, "extract"))
+
+
+def _round_trip(spark: SparkSession, root: str, table: str) -> DataFrame:
+    from .plans.batch import land_raw, read_raw
+
+    run = workspace.new_run_dir(spark, f"raw-{table}")
+    land_raw(spark, {table: read_sources(spark, root)[table]}, run)
+    return read_raw(spark, run, table)
+
+
+def raw_tracks_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Tracks landed as the songs CSV file and read back by header names."""
+    return _round_trip(spark, root, "tracks")
+
+
+def raw_users_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Users landed as CSV and read back by header names."""
+    return _round_trip(spark, root, "users")
+
+
+def raw_streams_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Streams landed as CSV and read back by header names."""
+    return _round_trip(spark, root, "streams")
+
+
+def publish_kpi_files(spark: SparkSession, root: str) -> DataFrame:
+    """Publish both KPI tables as sorted CSV files; one row per file with its row count."""
+    from .plans.batch import compute_kpis, publish_kpis
+
+    run = workspace.new_run_dir(spark, "publish")
+    return publish_kpis(spark, compute_kpis(spark, _prepared(spark, root), f"{run}/work"), run)
+
+
+def run_kpi_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The whole batch job; returns the daily target after the run."""
+    from .plans.batch import run_kpi_batch as run_batch
+
+    run, wh = _warehouse(spark, root, "kpi-batch")
+    run_batch(spark, _prepared(spark, root), run, wh)
+    return wh.read_target("daily")

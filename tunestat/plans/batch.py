@@ -4,12 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-ENRICHED_COLUMNS = [
-    "user_id", "track_id", "listen_time", "ms_played", "platform", "date", "hour", "track_name",
-    "artists", "album_name", "track_genre", "popularity", "duration_ms", "explicit", "user_name",
-    "user_age", "user_country", "signup_time",
-]
+from ..operators import cleaning, enrich, kpis, loading
+from ..schemas import DAILY_KPIS, HOURLY_KPIS, RAW_FILE_NAMES, STREAMS, TRACKS, USERS
+from ..sources import csvzone
+from ..sources.tables import conform
+
+RAW_SCHEMAS = {"tracks": TRACKS, "users": USERS, "streams": STREAMS}
+# The transform reads listen_time as text so that a kept play with an
+# unparseable time stops the run instead of being dropped as missing.
+STREAMS_AS_TEXT = T.StructType([
+    T.StructField(f.name, T.StringType() if f.name == "listen_time" else f.dataType) for f in STREAMS.fields
+])
+TRANSFORM_SCHEMAS = {"tracks": TRACKS, "users": USERS, "streams": STREAMS_AS_TEXT}
+KPI_FILE_NAMES = {"daily": "daily_kpi", "hourly": "hourly_kpi"}
+KPI_SCHEMAS = {"daily": DAILY_KPIS, "hourly": HOURLY_KPIS}
+KPI_KEYS = {"daily": ["date", "track_genre"], "hourly": ["date", "hour"]}
+PLAY_KPI_COLUMNS = ["date", "hour", "user_id", "track_id", "track_genre", "duration_ms", "popularity", "artists"]
 
 
 def write_by_date(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -25,6 +37,151 @@ def write_by_date(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def write_enriched_plays(spark: SparkSession, plays: DataFrame, path: str) -> DataFrame:
     """Write the enriched plays partitioned by date; return the table read back in column order."""
-    columns = [c for c in plays.columns]
+    columns = list(plays.columns)
     write_by_date(plays, path)
-    return spark.read.parquet(path).select(*[F.col(c) for c in columns])
+    return spark.read.parquet(path).select(*columns)
+
+
+def raw_path(root: str, table: str) -> str:
+    return f"{root}/raw-data/{RAW_FILE_NAMES[table]}"
+
+
+def land_raw(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
+    """Replace the raw CSV snapshot of tracks (songs), users and streams under ``root/raw-data``.
+
+    Every row and column is written. Returns one row per landed file with the rows written.
+    """
+    counts = [(RAW_FILE_NAMES[name], csvzone.write_csv(df, raw_path(root, name)))
+              for name, df in tables.items()]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def read_raw(spark: SparkSession, root: str, table: str, schema=None) -> DataFrame:
+    """Read one raw CSV snapshot back by header names with declared types."""
+    return csvzone.read_csv(spark, raw_path(root, table), schema or RAW_SCHEMAS[table])
+
+
+def publish_kpis(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
+    """Replace processed-data/daily_kpi and processed-data/hourly_kpi with KPI CSV files.
+
+    Columns in KPI order, rows sorted by key. Returns one row per file with the rows written.
+    """
+    out = []
+    for kind, df in tables.items():
+        ordered = conform(df, KPI_SCHEMAS[kind]).orderBy(*KPI_KEYS[kind])
+        path = f"{root}/processed-data/{KPI_FILE_NAMES[kind]}"
+        out.append((KPI_FILE_NAMES[kind], csvzone.write_csv(ordered, path)))
+    return spark.createDataFrame(out, "file_name string, row_count bigint")
+
+
+class Warehouse:
+    """Target and staging tables of both KPI kinds; targets are Parquet partitioned by date."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def target(self, kind: str) -> str:
+        return f"{self.root}/{kind}_kpis"
+
+    def staging(self, kind: str) -> str:
+        return f"{self.root}/stage_{kind}_kpis"
+
+    def create_target(self, kind: str, rows: DataFrame) -> None:
+        """Create (or fully replace) a target table from existing rows."""
+        (conform(rows, KPI_SCHEMAS[kind]).write.mode("overwrite")
+            .option("partitionOverwriteMode", "static").partitionBy("date").parquet(self.target(kind)))
+
+    def put_staging(self, kind: str, rows: DataFrame, mode: str = "append") -> None:
+        conform(rows, KPI_SCHEMAS[kind]).write.mode(mode).parquet(self.staging(kind))
+
+    def clear_staging(self, kind: str) -> None:
+        loading.clear_table(self.spark, self.staging(kind), KPI_SCHEMAS[kind])
+
+    def load(self, kind: str) -> None:
+        """Replace the staged dates in the target, then empty staging."""
+        loading.load_staged(self.spark, self.staging(kind), self.target(kind), KPI_SCHEMAS[kind])
+
+    def read_target(self, kind: str) -> DataFrame:
+        return loading.read_dated_table(self.spark, self.target(kind), KPI_SCHEMAS[kind])
+
+    def read_staging(self, kind: str) -> DataFrame:
+        return conform(self.spark.read.schema(KPI_SCHEMAS[kind]).parquet(self.staging(kind)), KPI_SCHEMAS[kind])
+
+
+def compute_kpis(spark: SparkSession, tables: dict[str, DataFrame], work: str) -> dict[str, DataFrame]:
+    """Clean, validate and enrich, then both KPI tables from one written play table.
+
+    The projected enriched plays are written once, partitioned by date, and
+    both KPI tables read them, so the joins run once and lineage is cut.
+    Raises before anything is written if a kept play has no valid time.
+    """
+    cleaning.require_columns(tables)
+    plays = cleaning.clean_streams(tables["streams"])
+    if isinstance(tables["streams"].schema["listen_time"].dataType, T.StringType):
+        cleaning.require_valid_times(plays)
+    joined = enrich.enrich_plays(plays, cleaning.clean_tracks(tables["tracks"]), tables["users"])
+    path = f"{work}/plays"
+    write_by_date(joined.select(*PLAY_KPI_COLUMNS), path)
+    stored = spark.read.parquet(path)
+    return {"daily": kpis.daily_kpis(stored), "hourly": kpis.hourly_kpis(stored)}
+
+
+def run_kpi_batch(spark: SparkSession, sources: dict[str, DataFrame], root: str, warehouse: Warehouse) -> None:
+    """The whole batch job; a failed check leaves targets and published files unchanged.
+
+    1. check required columns (schemas only, no job); 2. land the raw CSV
+    snapshot; 3. read it back, clean, validate times, enrich and compute both
+    KPI tables; 4. clear staging, discarding rows left by a failed run, and
+    stage both KPI tables; 5. publish both KPI CSV files from staging;
+    6. replace the staged dates in both targets and empty staging. Running it
+    again, or again after a failure at any step, gives the same targets.
+    """
+    cleaning.require_columns(sources)
+    land_raw(spark, sources, root)
+    raw = {name: read_raw(spark, root, name, TRANSFORM_SCHEMAS[name]) for name in sources}
+    computed = compute_kpis(spark, raw, f"{root}/work")
+    for kind, df in computed.items():
+        warehouse.clear_staging(kind)
+        warehouse.put_staging(kind, df)
+    publish_kpis(spark, {kind: warehouse.read_staging(kind) for kind in computed}, root)
+    for kind in computed:
+        warehouse.load(kind)
+
+
+def backfill_daily(tables: dict[str, DataFrame], warehouse: Warehouse, first: str, last: str) -> None:
+    """Recompute the daily KPIs of dates first..last (inclusive) and replace exactly those dates.
+
+    The range becomes a filter on listen_time, which reaches the Parquet scan.
+    """
+    start = F.lit(first).cast("date").cast("timestamp_ntz")
+    stop = F.date_add(F.lit(last).cast("date"), 1).cast("timestamp_ntz")
+    streams = tables["streams"].where((F.col("listen_time") >= start) & (F.col("listen_time") < stop))
+    plays = cleaning.clean_streams(streams)
+    joined = enrich.enrich_plays(plays, cleaning.clean_tracks(tables["tracks"]), tables["users"])
+    loading.write_dates(kpis.daily_kpis(joined), warehouse.target("daily"))
+
+
+def _batch_sql():
+    from ..operators.kpis import DAILY_KPIS_SQL, HOURLY_KPIS_SQL
+
+    publish = f"""
+SELECT 'daily_kpi' AS file_name, (SELECT count(*) FROM ({DAILY_KPIS_SQL})) AS row_count
+UNION ALL SELECT 'hourly_kpi', (SELECT count(*) FROM ({HOURLY_KPIS_SQL}))
+"""
+    run = f"""
+WITH k AS ({DAILY_KPIS_SQL})
+SELECT * FROM wh_daily_kpis WHERE date NOT IN (SELECT date FROM k)
+UNION ALL SELECT * FROM k
+"""
+    backfill = f"""
+WITH k AS (SELECT * FROM ({DAILY_KPIS_SQL}) WHERE date BETWEEN DATE '2024-03-10' AND DATE '2024-03-16')
+SELECT * FROM wh_daily_kpis WHERE date NOT IN (SELECT date FROM k)
+UNION ALL SELECT * FROM k
+"""
+    return publish, run, backfill
+
+
+# Reference SQL (DuckDB): rows per published KPI file; the daily target after a
+# batch run; the daily target after backfilling 2024-03-10..2024-03-16.
+PUBLISH_KPI_FILES_SQL, RUN_KPI_BATCH_SQL, BACKFILL_DAILY_KPIS_SQL = _batch_sql()
