@@ -194,3 +194,81 @@ def run_kpi_batch(spark: SparkSession, root: str) -> DataFrame:
     run, wh = _warehouse(spark, root, "kpi-batch")
     run_batch(spark, _prepared(spark, root), run, wh)
     return wh.read_target("daily")
+
+
+def _feed(spark: SparkSession, root: str) -> DataFrame:
+    from .sources.tables import read_table
+
+    return read_table(spark, root, "play_feed")
+
+
+def parse_feed_times(spark: SparkSession, root: str) -> DataFrame:
+    """Feed events with their listen_time text and the wall-clock time it states."""
+    from .operators import feed
+
+    return feed.parse_feed_times(_feed(spark, root))
+
+
+def validate_feed_times(spark: SparkSession, root: str) -> DataFrame:
+    """The feed time gate: complete events, unparseable ones, passed."""
+    from .operators import feed
+
+    return feed.validate_feed_times(_feed(spark, root))
+
+
+def feed_replayed_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Feed batches delivered more than once."""
+    from .operators import feed
+
+    return feed.replayed_batches(_feed(spark, root))
+
+
+def feed_touched_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Dates touched by accepted feed events, with late counts and whether history has plays then."""
+    from .operators import feed
+
+    return feed.touched_dates(feed.accepted_events(_feed(spark, root)), read_sources(spark, root)["streams"])
+
+
+def feed_lateness_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival day: accepted events, late ones and the worst lateness."""
+    from .operators import feed
+
+    return feed.lateness_report(feed.accepted_events(_feed(spark, root)))
+
+
+def _refresh(spark: SparkSession, root: str, label: str, kinds=(), hourly_counts: bool = False):
+    from .sources.tables import read_table
+    from .streaming.feed_refresh import FeedRefresh, read_feed_stream
+
+    refresh = FeedRefresh(
+        spark, workspace.new_run_dir(spark, label), _prepared(spark, root),
+        {kind: read_table(spark, root, f"wh_{kind}_kpis") for kind in kinds}, hourly_counts,
+    )
+    refresh.run(read_feed_stream(spark, root, "play_feed.parquet"))
+    return refresh
+
+
+def feed_event_log(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the feed into the accepted-event log and return the log."""
+    return _refresh(spark, root, "feed-log").read_log()
+
+
+def quarantine_feed_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the feed and return the quarantined complete events."""
+    return _refresh(spark, root, "feed-quarantine").read_quarantine()
+
+
+def streaming_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """The daily target kept current by the feed stream."""
+    return _refresh(spark, root, "feed-daily", kinds=("daily",)).read_target("daily")
+
+
+def streaming_hourly_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly target kept current by the feed stream."""
+    return _refresh(spark, root, "feed-hourly", kinds=("hourly",)).read_target("hourly")
+
+
+def streaming_hourly_play_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Feed plays and listeners per listening hour, kept current by the feed stream."""
+    return _refresh(spark, root, "feed-counts", hourly_counts=True).read_hourly_counts()

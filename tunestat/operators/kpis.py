@@ -109,9 +109,10 @@ def top_artists_per_day(plays: DataFrame) -> DataFrame:
     return most_frequent(plays, ["date"], "artists", out="top_artists_per_day")
 
 
-# Reference SQL (DuckDB): daily KPIs, the mode written as an explicit top-1.
-DAILY_KPIS_SQL = f"""
-WITH e AS ({ENRICHED_PLAYS_SQL}),
+def daily_kpis_sql(enriched: str) -> str:
+    """DuckDB SQL of the daily KPIs over an enriched-plays query, the mode as an explicit top-1."""
+    return f"""
+WITH e AS ({enriched}),
 agg AS (SELECT date, track_genre, count(track_id) AS n, avg(duration_ms) AS d, avg(popularity) AS p
         FROM e WHERE track_genre IS NOT NULL GROUP BY 1, 2),
 tc AS (SELECT date, track_genre, track_id, count(*) AS c FROM e WHERE track_genre IS NOT NULL GROUP BY 1, 2, 3),
@@ -123,9 +124,11 @@ SELECT agg.date, agg.track_genre, CAST(n AS DOUBLE) AS listen_count, CAST(d AS D
 FROM agg LEFT JOIN top ON agg.date = top.date AND agg.track_genre = top.track_genre
 """
 
-# Reference SQL (DuckDB): hourly KPIs over all joined rows.
-HOURLY_KPIS_SQL = f"""
-WITH e AS ({ENRICHED_PLAYS_SQL}),
+
+def hourly_kpis_sql(enriched: str) -> str:
+    """DuckDB SQL of the hourly KPIs over an enriched-plays query."""
+    return f"""
+WITH e AS ({enriched}),
 agg AS (SELECT date, hour, count(DISTINCT user_id) AS u, count(DISTINCT track_id) AS t, count(*) AS n
         FROM e GROUP BY 1, 2),
 ac AS (SELECT date, hour, artists, count(*) AS c FROM e WHERE artists IS NOT NULL GROUP BY 1, 2, 3),
@@ -137,6 +140,13 @@ SELECT agg.date, CAST(agg.hour AS DOUBLE) AS hour, CAST(u AS DOUBLE) AS unique_l
 FROM agg LEFT JOIN top ON agg.date = top.date AND agg.hour = top.hour
 """
 
+
+# Reference SQL (DuckDB): daily KPIs over the enriched plays.
+DAILY_KPIS_SQL = daily_kpis_sql(ENRICHED_PLAYS_SQL)
+
+# Reference SQL (DuckDB): hourly KPIs over the enriched plays.
+HOURLY_KPIS_SQL = hourly_kpis_sql(ENRICHED_PLAYS_SQL)
+
 # Reference SQL (DuckDB): top artist per date over all joined rows.
 TOP_ARTISTS_PER_DAY_SQL = f"""
 WITH e AS ({ENRICHED_PLAYS_SQL}),

@@ -31,11 +31,16 @@ CLEAN_STREAMS_SQL = (
     f"FROM streams WHERE {_present_sql(STREAMS)}"
 )
 
-# Clean plays left-joined to clean tracks, then to all users rows.
-ENRICHED_PLAYS_SQL = f"""
-WITH ct AS ({CLEAN_TRACKS_SQL}), cs AS ({CLEAN_STREAMS_SQL})
-SELECT cs.user_id, cs.track_id, cs.listen_time, cs.ms_played, cs.platform, cs.date, cs.hour,
-       ct.track_name, ct.artists, ct.album_name, ct.track_genre, ct.popularity, ct.duration_ms,
+
+def enriched_sql(plays_sql: str) -> str:
+    """Plays (any query with user_id and track_id) left-joined to clean tracks, then to all users rows."""
+    return f"""
+WITH ct AS ({CLEAN_TRACKS_SQL}), p AS ({plays_sql})
+SELECT p.*, ct.track_name, ct.artists, ct.album_name, ct.track_genre, ct.popularity, ct.duration_ms,
        ct.explicit, u.user_name, u.user_age, u.user_country, u.signup_time
-FROM cs LEFT JOIN ct ON cs.track_id = ct.track_id LEFT JOIN users u ON cs.user_id = u.user_id
+FROM p LEFT JOIN ct ON p.track_id = ct.track_id LEFT JOIN users u ON p.user_id = u.user_id
 """
+
+
+# Clean plays left-joined to clean tracks, then to all users rows.
+ENRICHED_PLAYS_SQL = enriched_sql(CLEAN_STREAMS_SQL)
