@@ -272,3 +272,213 @@ def streaming_hourly_kpis(spark: SparkSession, root: str) -> DataFrame:
 def streaming_hourly_play_counts(spark: SparkSession, root: str) -> DataFrame:
     """Feed plays and listeners per listening hour, kept current by the feed stream."""
     return _refresh(spark, root, "feed-counts", hourly_counts=True).read_hourly_counts()
+
+
+def _streams_clean(spark: SparkSession, root: str) -> DataFrame:
+    return clean_plays(spark, root)["streams"]
+
+
+def daily_listener_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: plays, distinct listeners and distinct tracks."""
+    from .operators import activity
+
+    return activity.daily_listener_counts(_streams_clean(spark, root))
+
+
+def hour_of_day_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Listening by hour of day across all dates."""
+    from .operators import activity
+
+    return activity.hour_of_day_profile(_streams_clean(spark, root))
+
+
+def peak_hour_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's busiest hour."""
+    from .operators import activity
+
+    return activity.peak_hour_per_day(_streams_clean(spark, root))
+
+
+def listener_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per listener and day: plays, distinct tracks, time listened, first and last play."""
+    from .operators import activity
+
+    return activity.listener_daily_activity(_streams_clean(spark, root))
+
+
+def new_listeners_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: active listeners and first-time listeners."""
+    from .operators import activity
+
+    return activity.new_listeners_daily(_streams_clean(spark, root))
+
+
+def listener_weekly_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly cohort retention."""
+    from .operators import activity
+
+    return activity.listener_weekly_retention(_streams_clean(spark, root))
+
+
+def track_first_play(spark: SparkSession, root: str) -> DataFrame:
+    """When each track id was first played, and how often overall."""
+    from .operators import activity
+
+    return activity.track_first_play(_streams_clean(spark, root))
+
+
+def heavy_listeners_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's ten most active accounts."""
+    from .operators import activity
+
+    return activity.heavy_listeners_daily(_streams_clean(spark, root))
+
+
+def track_daily_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and track id: plays and distinct listeners."""
+    from .operators import activity
+
+    return activity.track_daily_plays(_streams_clean(spark, root))
+
+
+def orphan_plays_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: plays with no catalog track or no user."""
+    from .operators import activity
+
+    c = clean_plays(spark, root)
+    return activity.orphan_plays_report(c["streams"], c["tracks"], c["users"])
+
+
+def genre_daily_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each genre's share of a day's matched plays."""
+    from .operators import genre
+
+    return genre.genre_daily_share(enriched(spark, root))
+
+
+def genre_rolling_7day(spark: SparkSession, root: str) -> DataFrame:
+    """Per genre: plays per day and over the seven days ending that day."""
+    from .operators import genre
+
+    return genre.genre_rolling_7day(enriched(spark, root))
+
+
+def genre_day_over_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per genre and day: plays against the previous calendar day."""
+    from .operators import genre
+
+    return genre.genre_day_over_day(enriched(spark, root))
+
+
+def genre_hourly_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Plays per date, hour and genre."""
+    from .operators import genre
+
+    return genre.genre_hourly_plays(enriched(spark, root))
+
+
+def top_tracks_per_genre_day(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most-played tracks of each genre and day."""
+    from .operators import genre
+
+    return genre.top_tracks_per_genre_day(enriched(spark, root))
+
+
+def top_artists_per_hour_k(spark: SparkSession, root: str) -> DataFrame:
+    """The five most-played artist values of each hour."""
+    from .operators import genre
+
+    return genre.top_artists_per_hour_k(enriched(spark, root))
+
+
+def artist_daily_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and artist value: plays and distinct listeners."""
+    from .operators import genre
+
+    return genre.artist_daily_plays(enriched(spark, root))
+
+
+def _source_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    from .sources.tables import read_table
+
+    return {name: read_table(spark, root, name) for name in ("tracks", "users", "streams", "play_feed")}
+
+
+def column_missing_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per source table and column: nulls and missing-value tokens."""
+    from .operators import quality
+
+    return quality.union_all([quality.column_missing_report(n, df) for n, df in _source_tables(spark, root).items()])
+
+
+def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per source table: rows, distinct rows and exact repeats."""
+    from .operators import quality
+
+    return quality.union_all([quality.duplicate_rows_report(n, df) for n, df in _source_tables(spark, root).items()])
+
+
+def multi_row_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Track ids keeping more than one clean catalog row."""
+    from .operators import quality
+
+    return quality.multi_row_tracks(read_sources(spark, root)["tracks"])
+
+
+def repeated_user_ids(spark: SparkSession, root: str) -> DataFrame:
+    """User ids with more than one users row."""
+    from .operators import quality
+
+    return quality.repeated_user_ids(read_sources(spark, root)["users"])
+
+
+def kpi_reconciliation_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The warehouse daily target against freshly computed daily KPIs."""
+    from .operators import reconcile
+    from .sources.tables import read_table
+
+    return reconcile.reconcile(read_table(spark, root, "wh_daily_kpis"), daily_kpis(spark, root),
+                               ["date", "track_genre"])
+
+
+def kpi_reconciliation_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """The warehouse hourly target against freshly computed hourly KPIs."""
+    from .operators import reconcile
+    from .sources.tables import read_table
+
+    return reconcile.reconcile(read_table(spark, root, "wh_hourly_kpis"), hourly_kpis(spark, root), ["date", "hour"])
+
+
+def approx_unique_listeners_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct listeners per date and hour over enriched plays."""
+    from .operators import approx
+
+    return approx.approx_distinct(enriched(spark, root), ["date", "hour"], "user_id", "approx_listeners")
+
+
+def approx_unique_listeners_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct listeners per day."""
+    from .operators import approx
+
+    return approx.approx_distinct(_streams_clean(spark, root), ["date"], "user_id", "approx_listeners")
+
+
+def approx_distinct_tracks_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct tracks per day."""
+    from .operators import approx
+
+    return approx.approx_distinct(_streams_clean(spark, root), ["date"], "track_id", "approx_tracks")
+
+
+def approx_top_tracks_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Heavy-hitter tracks of each day with estimated plays."""
+    from .operators import approx
+
+    return approx.heavy_hitter_tracks(_streams_clean(spark, root))
+
+
+def track_duration_quantiles_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate duration quantiles per genre in the clean catalog."""
+    from .operators import approx
+
+    return approx.duration_quantiles(clean_plays(spark, root)["tracks"])
