@@ -482,3 +482,29 @@ def track_duration_quantiles_by_genre(spark: SparkSession, root: str) -> DataFra
     from .operators import approx
 
     return approx.duration_quantiles(clean_plays(spark, root)["tracks"])
+
+
+def listening_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each listener's plays split into sessions by more than thirty minutes of silence."""
+    from .operators import sequence
+
+    return sequence.listening_sessions(spark, _streams_clean(spark, root))
+
+
+def track_transition_rank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of tracks over listeners' play-to-play transitions."""
+    from pyspark.sql import functions as F
+
+    from .operators import graph, sequence
+
+    plays = _streams_clean(spark, root)
+    nodes = plays.select(F.col("track_id").alias("node"))
+    ranks = graph.pagerank(spark, nodes, sequence.track_transitions(spark, plays))
+    return ranks.select(F.col("node").alias("track_id"), "score")
+
+
+def artist_colisten_components(spark: SparkSession, root: str) -> DataFrame:
+    """Artist values grouped into communities linked by listeners shared on the same day."""
+    from .operators import graph
+
+    return graph.artist_components(spark, enriched(spark, root))
