@@ -508,3 +508,22 @@ def artist_colisten_components(spark: SparkSession, root: str) -> DataFrame:
     from .operators import graph
 
     return graph.artist_components(spark, enriched(spark, root))
+
+
+def listener_genre_affinity_model(spark: SparkSession, root: str) -> DataFrame:
+    """Implicit-feedback ALS over play counts; top-10 unplayed tracks per listener from their top genres."""
+    from .operators import models
+
+    c = clean_plays(spark, root)
+    return models.recommend_tracks(spark, c["streams"], c["tracks"])
+
+
+def hourly_plays_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast of plays per hour and genre for the day after the last day of history."""
+    from pyspark.sql import functions as F
+
+    from .operators import models
+
+    plays = enriched(spark, root)
+    as_of = plays.agg(F.max("date")).first()[0]
+    return models.forecast_hourly_plays(plays, as_of)
