@@ -44,3 +44,18 @@ FROM p LEFT JOIN ct ON p.track_id = ct.track_id LEFT JOIN users u ON p.user_id =
 
 # Clean plays left-joined to clean tracks, then to all users rows.
 ENRICHED_PLAYS_SQL = enriched_sql(CLEAN_STREAMS_SQL)
+
+
+def _required_columns_sql() -> str:
+    from ..schemas import REQUIRED_COLUMNS
+
+    parts = [
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, EXISTS (SELECT 1 FROM information_schema.columns "
+        f"WHERE table_name = '{t}' AND column_name = '{c}') AS present"
+        for t, cols in REQUIRED_COLUMNS.items() for c in cols
+    ]
+    return "\nUNION ALL ".join(parts)
+
+
+# Reference SQL (DuckDB): whether each required column exists in its table.
+CHECK_REQUIRED_COLUMNS_SQL = _required_columns_sql()
