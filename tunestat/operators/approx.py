@@ -1,6 +1,9 @@
 """Approximate aggregates for dashboards over very large histories.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), quantiles the
+Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``):
+they count small groups exactly, stay within about 0.8% relative standard
+error for large ones, and can be stored per hour and merged into days with
+``hll_union_agg``. Quantiles use the
 Greenwald-Khanna sketch behind ``percentile_approx``, and heavy hitters a
 Misra-Gries summary built per partition and merged by addition, so no task
 ever counts every track exactly.
@@ -14,14 +17,20 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketches. Results must lie
-# within 5% of the exact count; 1% keeps that at five standard deviations.
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch size: 2^14 buckets give about 0.8% relative standard
+# error, so a 5% bound holds at six standard deviations.
+HLL_LG_K = 14
 
 
-def approx_distinct(plays: DataFrame, keys: list[str], column: str, out: str) -> DataFrame:
+def distinct_sketches(plays: DataFrame, keys: list[str], column: str, lg_k: int = HLL_LG_K) -> DataFrame:
+    """One mergeable HLL sketch of the non-null ``column`` values per group."""
+    return plays.groupBy(*keys).agg(F.hll_sketch_agg(column, lg_k).alias("sketch"))
+
+
+def approx_distinct(plays: DataFrame, keys: list[str], column: str, out: str, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct non-null ``column`` values per group, as a double."""
-    return plays.groupBy(*keys).agg(F.approx_count_distinct(column, rsd=DISTINCT_RSD).cast("double").alias(out))
+    return distinct_sketches(plays, keys, column, lg_k).select(
+        *keys, F.hll_sketch_estimate("sketch").cast("double").alias(out))
 
 
 def duration_quantiles(tracks: DataFrame, accuracy: int = 10_000) -> DataFrame:
