@@ -76,3 +76,38 @@ def test_staging_repeat_check(spark):
     got = {r["date"]: (r["row_count"], r["distinct_rows"], r["repeated"])
            for r in loading.staging_repeat_check(staged, "daily").collect()}
     assert got == {D("2024-06-25"): (1, 1, False), D("2024-06-26"): (2, 1, True)}
+
+
+
+def test_batch_run_twice_equals_once_and_bad_time_changes_nothing(spark, data_dir, scratch):
+    import os
+
+    import pytest
+
+    from tunestat.plans.batch import run_kpi_batch
+    from tunestat.sources.tables import read_sources, read_table
+
+    root = os.path.join(data_dir, "sf0.001")
+    wh = Warehouse(spark, f"{scratch}/wh")
+    for kind in ("daily", "hourly"):
+        wh.create_target(kind, read_table(spark, root, f"wh_{kind}_kpis"))
+
+    def state():
+        return {kind: sorted(map(tuple, wh.read_target(kind).collect())) for kind in ("daily", "hourly")}
+
+    run_kpi_batch(spark, read_sources(spark, root), f"{scratch}/run1", wh)
+    once = state()
+    run_kpi_batch(spark, read_sources(spark, root), f"{scratch}/run2", wh)
+    assert state() == once
+
+    # A complete play whose time text does not parse must stop the run.
+    sources = read_sources(spark, root)
+    streams = sources["streams"].withColumn("listen_time", F.col("listen_time").cast("string"))
+    sources["streams"] = streams.unionByName(
+        spark.createDataFrame([(1, "t1", "junk", 1000, "web")],
+                              "user_id bigint, track_id string, listen_time string, ms_played bigint, platform string")
+        .select(*streams.columns))
+    with pytest.raises(ValueError):
+        run_kpi_batch(spark, sources, f"{scratch}/run3", wh)
+    assert state() == once
+    assert not os.path.exists(f"{scratch}/run3/processed-data")

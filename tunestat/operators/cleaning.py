@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,8 +80,17 @@ def required_columns_report(spark: SparkSession, tables: Mapping[str, DataFrame]
     return spark.createDataFrame(rows, "table_name string, column_name string, present boolean")
 
 
-def require_valid_times(plays: DataFrame) -> None:
-    """Raise ``ValueError`` if a kept play has no valid time. This is an action, run before writes."""
-    bad = plays.agg(F.count_if(F.col("hour").isNull()).alias("bad")).first()["bad"]
+def invalid_time_count() -> Column:
+    """Aggregate counting kept plays whose time did not parse (their hour is null)."""
+    return F.count_if(F.col("hour").isNull()).alias("bad")
+
+
+def raise_on_invalid_times(bad: int) -> None:
+    """Raise ``ValueError`` when ``bad`` kept plays have no valid time."""
     if bad:
         raise ValueError(f"{bad} kept plays have no valid listen_time")
+
+
+def require_valid_times(plays: DataFrame) -> None:
+    """Raise ``ValueError`` if a kept play has no valid time. This is an action, run before writes."""
+    raise_on_invalid_times(plays.agg(invalid_time_count()).first()["bad"])

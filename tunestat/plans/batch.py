@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -112,17 +112,24 @@ class Warehouse:
 def compute_kpis(spark: SparkSession, tables: dict[str, DataFrame], work: str) -> dict[str, DataFrame]:
     """Clean, validate and enrich, then both KPI tables from one written play table.
 
-    The projected enriched plays are written once, partitioned by date, and
-    both KPI tables read them, so the joins run once and lineage is cut.
-    Raises before anything is written if a kept play has no valid time.
+    The projected enriched plays are written once, partitioned by date, to the
+    scratch folder ``work``, and both KPI tables read them, so the joins run
+    once and lineage is cut. The count of kept plays with no valid time is
+    observed during that same write rather than by a separate pass, and the
+    function raises before returning any KPI if it is not zero, so nothing
+    reaches a target or a published file.
     """
     cleaning.require_columns(tables)
     plays = cleaning.clean_streams(tables["streams"])
+    gate = None
     if isinstance(tables["streams"].schema["listen_time"].dataType, T.StringType):
-        cleaning.require_valid_times(plays)
+        gate = Observation("listen_time_gate")
+        plays = plays.observe(gate, cleaning.invalid_time_count())
     joined = enrich.enrich_plays(plays, cleaning.clean_tracks(tables["tracks"]), tables["users"])
     path = f"{work}/plays"
     write_by_date(joined.select(*PLAY_KPI_COLUMNS), path)
+    if gate is not None:
+        cleaning.raise_on_invalid_times(gate.get["bad"])
     stored = spark.read.parquet(path)
     return {"daily": kpis.daily_kpis(stored), "hourly": kpis.hourly_kpis(stored)}
 
