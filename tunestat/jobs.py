@@ -356,6 +356,20 @@ def genre_daily_share(spark: SparkSession, root: str) -> DataFrame:
     return genre.genre_daily_share(enriched(spark, root))
 
 
+def genre_completion_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and genre: plays, mean completion and the share of plays under thirty seconds."""
+    from .operators import genre
+
+    return genre.genre_completion_daily(enriched(spark, root))
+
+
+def platform_daily_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and client platform: plays, distinct listeners and hours listened."""
+    from .operators import activity
+
+    return activity.platform_daily_plays(_streams_clean(spark, root))
+
+
 def genre_rolling_7day(spark: SparkSession, root: str) -> DataFrame:
     """Per genre: plays per day and over the seven days ending that day."""
     from .operators import genre

@@ -66,6 +66,13 @@ def listener_weekly_retention(plays: DataFrame) -> DataFrame:
     return active.join(sizes, "cohort_week").select("cohort_week", "week_offset", "cohort_size", "active_users")
 
 
+def platform_daily_plays(plays: DataFrame) -> DataFrame:
+    """Per date and client platform: plays, distinct listeners and hours listened."""
+    return plays.groupBy("date", "platform").agg(
+        F.count(F.lit(1)).alias("plays"), F.countDistinct("user_id").alias("listeners"),
+        (F.sum("ms_played") / F.lit(3_600_000.0)).alias("hours_played"))
+
+
 def track_first_play(plays: DataFrame) -> DataFrame:
     """Per track id: first play, its date, all plays and distinct listeners."""
     return plays.groupBy("track_id").agg(
@@ -110,6 +117,8 @@ def _activity_sql():
     return {
         "daily_listener_counts": f"SELECT date, count(*) AS plays, count(DISTINCT user_id) AS listeners, "
                                  f"count(DISTINCT track_id) AS distinct_tracks FROM {cs} GROUP BY date",
+        "platform_daily_plays": f"SELECT date, platform, count(*) AS plays, count(DISTINCT user_id) AS listeners, "
+                                f"sum(ms_played) / 3600000.0 AS hours_played FROM {cs} GROUP BY date, platform",
         "hour_of_day_profile": f"SELECT hour, count(*) AS plays, count(DISTINCT user_id) AS listeners, "
                                f"count(DISTINCT date) AS active_days FROM {cs} GROUP BY hour",
         "peak_hour_per_day": f"""

@@ -78,6 +78,24 @@ def artist_daily_plays(plays: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("plays"), F.countDistinct("user_id").alias("listeners"))
 
 
+# A play shorter than thirty seconds counts as a skip.
+SKIP_MS = 30_000
+
+
+def genre_completion_daily(plays: DataFrame, skip_ms: int = SKIP_MS) -> DataFrame:
+    """Per date and genre: plays, mean completion and the share of skipped plays.
+
+    Completion is ms_played over the track's duration, capped at 1, over plays
+    of tracks with a positive duration; a skip is a play shorter than
+    ``skip_ms``. Rows and fan-out are those of the daily KPIs.
+    """
+    completion = F.when(F.col("duration_ms") > 0,
+                        F.least(F.greatest(F.col("ms_played"), F.lit(0)) / F.col("duration_ms"), F.lit(1.0)))
+    return matched(plays).groupBy("date", "track_genre").agg(
+        F.count(F.lit(1)).alias("plays"), F.avg(completion).alias("avg_completion"),
+        (F.count_if(F.col("ms_played") < skip_ms) / F.count(F.lit(1))).alias("skip_share"))
+
+
 def _genre_sql():
     from .sql_views import ENRICHED_PLAYS_SQL
 
@@ -123,6 +141,11 @@ WITH t AS (SELECT date, hour, artists, count(*) AS plays FROM {e} WHERE artists
 SELECT date, hour, CAST(place AS INTEGER) AS place, artists, plays FROM (
   SELECT *, row_number() OVER (PARTITION BY date, hour ORDER BY plays DESC, artists) AS place FROM t)
 WHERE place <= 5""",
+        "genre_completion_daily": f"""
+SELECT date, track_genre, count(*) AS plays,
+       avg(CASE WHEN duration_ms > 0 THEN least(greatest(ms_played, 0) / duration_ms, 1.0) END) AS avg_completion,
+       count(*) FILTER (WHERE ms_played < 30000) / count(*) AS skip_share
+FROM {e} WHERE track_genre IS NOT NULL GROUP BY 1, 2""",
         "artist_daily_plays": f"""
 SELECT date, artists, count(*) AS plays, count(DISTINCT user_id) AS listeners
 FROM {e} WHERE artists IS NOT NULL GROUP BY 1, 2""",
