@@ -127,11 +127,27 @@ class FeedRefresh:
         return self.spark.read.parquet(path).where(F.col("epoch") < epoch)
 
     def process(self, batch: DataFrame, epoch: int) -> None:
-        """Handle one micro-batch; safe to run again for the same epoch."""
+        """Handle one micro-batch; safe to run again for the same epoch.
+
+        The micro-batch is read several times, so it is persisted for the
+        duration of the call (a lost block is recomputed from the replayable
+        file source).
+        """
+        batch = batch.persist()
+        try:
+            self._process(batch, epoch)
+        finally:
+            batch.unpersist()
+
+    def _process(self, batch: DataFrame, epoch: int) -> None:
         accepted = feed.accepted_events(batch)
         quarantined = feed.quarantined_events(batch)
         logged = self._earlier(self.log_path, epoch)
         if logged is not None:
+            # Only log partitions of dates this micro-batch carries can hold its events:
+            # the filter on the partition column keeps the read proportional to those dates.
+            carried = [r["date"] for r in accepted.select("date").distinct().collect()]
+            logged = logged.where(F.col("date").isin(carried))
             accepted = accepted.join(logged.select("date", *feed.EVENT_KEY), ["date", *feed.EVENT_KEY], "left_anti")
         held = self._earlier(self.quarantine_path, epoch)
         if held is not None:
