@@ -538,6 +538,6 @@ def hourly_plays_forecast(spark: SparkSession, root: str) -> DataFrame:
 
     from .operators import models
 
-    plays = enriched(spark, root)
-    as_of = plays.agg(F.max("date")).first()[0]
-    return models.forecast_hourly_plays(plays, as_of)
+    # Left joins keep every clean play, so the last date needs no join.
+    as_of = _streams_clean(spark, root).agg(F.max("date")).first()[0]
+    return models.forecast_hourly_plays(enriched(spark, root), as_of)
