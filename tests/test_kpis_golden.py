@@ -1,6 +1,8 @@
 """The KPI tables on the golden fixture and its edge cases."""
 
+import contextlib
 import datetime as dt
+import io
 
 import pytest
 from pyspark.sql import functions as F
@@ -136,4 +138,30 @@ def test_compute_kpis_writes_one_play_table(spark, scratch):
     t = golden(spark)
     out = compute_kpis(spark, t, scratch)
     assert _rows(out["daily"]) == sorted((_d(d), *rest) for d, *rest in DAILY)
-    assert spark.read.parquet(f"{scratch}/plays").count() == 13
+    stored = spark.read.parquet(f"{scratch}/plays")
+    # 13 joined rows: the repeated user's play is stored once with weight 2.
+    assert stored.count() == 12
+    assert stored.agg(F.sum("w")).first()[0] == 13
+
+
+def test_weighted_plays_equal_full_join_and_broadcast_repeats(spark, data_dir):
+    import os
+
+    from tunestat import jobs
+    from tunestat.operators import enrich
+
+    root = os.path.join(data_dir, "odd")
+    c = jobs.clean_plays(spark, root)
+    full = enrich.enrich_plays(c["streams"], c["tracks"], c["users"])
+    weighted = enrich.weighted_plays(c["streams"], c["tracks"], c["users"])
+    assert _rows(kpis.daily_kpis(weighted)) == _rows(kpis.daily_kpis(full))
+    assert _rows(kpis.hourly_kpis(weighted)) == _rows(kpis.hourly_kpis(full))
+    assert weighted.agg(F.sum("w")).first()[0] == full.count()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        weighted.explain()
+    plan = out.getvalue()
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    # Beyond the row bound the repeats are joined without a forced broadcast.
+    bounded = enrich.weighted_plays(c["streams"], c["tracks"], c["users"], broadcast_rows=0)
+    assert _rows(kpis.daily_kpis(bounded)) == _rows(kpis.daily_kpis(full))

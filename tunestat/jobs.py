@@ -38,6 +38,17 @@ def enriched(spark: SparkSession, root: str) -> DataFrame:
     return enrich.enrich_plays(c["streams"], c["tracks"], c["users"])
 
 
+def kpi_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Clean plays joined to clean tracks, each carrying its user-join multiplicity ``w``.
+
+    Counts and means over these equal those over the enriched plays, without
+    shuffling the plays for the users join; used by every query that needs no
+    user column.
+    """
+    c = clean_plays(spark, root)
+    return enrich.weighted_plays(c["streams"], c["tracks"], c["users"])
+
+
 def clean_tracks(spark: SparkSession, root: str) -> DataFrame:
     """Distinct complete catalog rows."""
     return cleaning.clean_tracks(read_sources(spark, root)["tracks"])
@@ -63,27 +74,27 @@ def enriched_plays(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Daily KPIs per date and genre."""
-    return kpis.daily_kpis(enriched(spark, root))
+    return kpis.daily_kpis(kpi_plays(spark, root))
 
 
 def hourly_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Hourly KPIs per date and hour."""
-    return kpis.hourly_kpis(enriched(spark, root))
+    return kpis.hourly_kpis(kpi_plays(spark, root))
 
 
 def top_artists_per_day(spark: SparkSession, root: str) -> DataFrame:
     """The most-played artist value of each date."""
-    return kpis.top_artists_per_day(enriched(spark, root))
+    return kpis.top_artists_per_day(kpi_plays(spark, root))
 
 
 def weekly_genre_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Daily KPIs computed over whole Monday-based weeks."""
-    return kpis.weekly_genre_kpis(enriched(spark, root))
+    return kpis.weekly_genre_kpis(kpi_plays(spark, root))
 
 
 def monthly_genre_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Daily KPIs computed over whole calendar months."""
-    return kpis.monthly_genre_kpis(enriched(spark, root))
+    return kpis.monthly_genre_kpis(kpi_plays(spark, root))
 
 
 def _warehouse(spark: SparkSession, root: str, label: str, kinds=("daily", "hourly"),
@@ -353,14 +364,14 @@ def genre_daily_share(spark: SparkSession, root: str) -> DataFrame:
     """Each genre's share of a day's matched plays."""
     from .operators import genre
 
-    return genre.genre_daily_share(enriched(spark, root))
+    return genre.genre_daily_share(kpi_plays(spark, root))
 
 
 def genre_completion_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per day and genre: plays, mean completion and the share of plays under thirty seconds."""
     from .operators import genre
 
-    return genre.genre_completion_daily(enriched(spark, root))
+    return genre.genre_completion_daily(kpi_plays(spark, root))
 
 
 def platform_daily_plays(spark: SparkSession, root: str) -> DataFrame:
@@ -374,42 +385,42 @@ def genre_rolling_7day(spark: SparkSession, root: str) -> DataFrame:
     """Per genre: plays per day and over the seven days ending that day."""
     from .operators import genre
 
-    return genre.genre_rolling_7day(enriched(spark, root))
+    return genre.genre_rolling_7day(kpi_plays(spark, root))
 
 
 def genre_day_over_day(spark: SparkSession, root: str) -> DataFrame:
     """Per genre and day: plays against the previous calendar day."""
     from .operators import genre
 
-    return genre.genre_day_over_day(enriched(spark, root))
+    return genre.genre_day_over_day(kpi_plays(spark, root))
 
 
 def genre_hourly_plays(spark: SparkSession, root: str) -> DataFrame:
     """Plays per date, hour and genre."""
     from .operators import genre
 
-    return genre.genre_hourly_plays(enriched(spark, root))
+    return genre.genre_hourly_plays(kpi_plays(spark, root))
 
 
 def top_tracks_per_genre_day(spark: SparkSession, root: str) -> DataFrame:
     """The ten most-played tracks of each genre and day."""
     from .operators import genre
 
-    return genre.top_tracks_per_genre_day(enriched(spark, root))
+    return genre.top_tracks_per_genre_day(kpi_plays(spark, root))
 
 
 def top_artists_per_hour_k(spark: SparkSession, root: str) -> DataFrame:
     """The five most-played artist values of each hour."""
     from .operators import genre
 
-    return genre.top_artists_per_hour_k(enriched(spark, root))
+    return genre.top_artists_per_hour_k(kpi_plays(spark, root))
 
 
 def artist_daily_plays(spark: SparkSession, root: str) -> DataFrame:
     """Per day and artist value: plays and distinct listeners."""
     from .operators import genre
 
-    return genre.artist_daily_plays(enriched(spark, root))
+    return genre.artist_daily_plays(kpi_plays(spark, root))
 
 
 def _source_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -464,10 +475,10 @@ def kpi_reconciliation_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_unique_listeners_hourly(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct listeners per date and hour over enriched plays."""
+    """Estimated distinct listeners per date and hour (the joins keep every clean play, so none is needed)."""
     from .operators import approx
 
-    return approx.approx_distinct(enriched(spark, root), ["date", "hour"], "user_id", "approx_listeners")
+    return approx.approx_distinct(_streams_clean(spark, root), ["date", "hour"], "user_id", "approx_listeners")
 
 
 def approx_unique_listeners_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -521,7 +532,7 @@ def artist_colisten_components(spark: SparkSession, root: str) -> DataFrame:
     """Artist values grouped into communities linked by listeners shared on the same day."""
     from .operators import graph
 
-    return graph.artist_components(spark, enriched(spark, root))
+    return graph.artist_components(spark, kpi_plays(spark, root))
 
 
 def listener_genre_affinity_model(spark: SparkSession, root: str) -> DataFrame:
@@ -540,4 +551,4 @@ def hourly_plays_forecast(spark: SparkSession, root: str) -> DataFrame:
 
     # Left joins keep every clean play, so the last date needs no join.
     as_of = _streams_clean(spark, root).agg(F.max("date")).first()[0]
-    return models.forecast_hourly_plays(enriched(spark, root), as_of)
+    return models.forecast_hourly_plays(kpi_plays(spark, root), as_of)

@@ -2,7 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The largest table of repeated user ids that is broadcast (about 16 bytes a row);
+# beyond it the weight join is an ordinary shuffled join.
+BROADCAST_REPEAT_ROWS = 2_000_000
+
+
+def row_weight(df: DataFrame) -> Column:
+    """How many joined rows each row stands for: ``w`` of weighted plays, else 1."""
+    return F.col("w") if "w" in df.columns else F.lit(1).cast("bigint")
 
 
 def join_with_suffixes(left: DataFrame, right: DataFrame, on: list[str], how: str = "left",
@@ -33,3 +43,28 @@ def enrich_plays(plays: DataFrame, tracks: DataFrame, users: DataFrame) -> DataF
     """
     with_tracks = join_with_suffixes(plays, tracks, ["track_id"], "left")
     return join_with_suffixes(with_tracks, users, ["user_id"], "left")
+
+
+def user_multiplicity(users: DataFrame) -> DataFrame:
+    """User ids with more than one users row, and how many rows each has (``user_rows``)."""
+    return (users.where(F.col("user_id").isNotNull()).groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("user_rows")).where(F.col("user_rows") > 1))
+
+
+def weighted_plays(plays: DataFrame, tracks: DataFrame, users: DataFrame,
+                   broadcast_rows: int = BROADCAST_REPEAT_ROWS) -> DataFrame:
+    """Clean plays joined to every clean track row, with a weight ``w`` for the user join.
+
+    The KPIs use users only for multiplicity: a play joins every users row of
+    its id, and a play of an unknown user is kept once. So instead of
+    multiplying rows, each play carries ``w``, the number of rows it would
+    become (1 for unknown or unrepeated ids). Only repeated ids are joined;
+    their table is counted first and broadcast only if it holds at most
+    ``broadcast_rows`` rows, so the plays are not shuffled for this join.
+    Aggregates over the result use ``sum(w)`` where a row count is meant.
+    """
+    repeats = user_multiplicity(users)
+    side = F.broadcast(repeats) if repeats.count() <= broadcast_rows else repeats
+    weighted = (plays.join(side, "user_id", "left")
+                .withColumn("w", F.coalesce(F.col("user_rows"), F.lit(1).cast("bigint"))).drop("user_rows"))
+    return join_with_suffixes(weighted, tracks, ["track_id"], "left")

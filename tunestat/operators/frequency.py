@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .enrich import row_weight
+
 
 def value_counts(df: DataFrame, keys: list[str], value: str, count_name: str = "n",
                  keep_nulls: bool = False) -> DataFrame:
     """Rows per (keys, value); null values are left out unless ``keep_nulls``.
 
-    Hot values are combined map-side before the shuffle.
+    Hot values are combined map-side before the shuffle. Rows of weighted plays
+    count ``w`` times.
     """
     if not keep_nulls:
         df = df.where(F.col(value).isNotNull())
-    return df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias(count_name))
+    return df.groupBy(*keys, value).agg(F.sum(row_weight(df)).alias(count_name))
 
 
 def most_frequent_of_counts(counts: DataFrame, keys: list[str], value: str, count_col: str = "n",

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .enrich import row_weight
 from .frequency import top_k_by_count
 
 
@@ -19,7 +20,7 @@ def matched(plays: DataFrame) -> DataFrame:
 
 def genre_daily_counts(plays: DataFrame) -> DataFrame:
     """Joined rows per date and genre."""
-    return matched(plays).groupBy("date", "track_genre").agg(F.count(F.lit(1)).alias("listen_count"))
+    return matched(plays).groupBy("date", "track_genre").agg(F.sum(row_weight(plays)).alias("listen_count"))
 
 
 def genre_daily_share(plays: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def genre_day_over_day(plays: DataFrame) -> DataFrame:
 def genre_hourly_plays(plays: DataFrame) -> DataFrame:
     """Plays and distinct listeners per date, hour and genre."""
     return matched(plays).groupBy("date", "hour", "track_genre").agg(
-        F.count(F.lit(1)).alias("plays"), F.countDistinct("user_id").alias("listeners"))
+        F.sum(row_weight(plays)).alias("plays"), F.countDistinct("user_id").alias("listeners"))
 
 
 def top_tracks_per_genre_day(plays: DataFrame, k: int = 10) -> DataFrame:
@@ -75,7 +76,7 @@ def top_artists_per_hour_k(plays: DataFrame, k: int = 5) -> DataFrame:
 def artist_daily_plays(plays: DataFrame) -> DataFrame:
     """Per date and artist value: plays and distinct listeners."""
     return plays.where(F.col("artists").isNotNull()).groupBy("date", "artists").agg(
-        F.count(F.lit(1)).alias("plays"), F.countDistinct("user_id").alias("listeners"))
+        F.sum(row_weight(plays)).alias("plays"), F.countDistinct("user_id").alias("listeners"))
 
 
 # A play shorter than thirty seconds counts as a skip.
@@ -89,11 +90,13 @@ def genre_completion_daily(plays: DataFrame, skip_ms: int = SKIP_MS) -> DataFram
     of tracks with a positive duration; a skip is a play shorter than
     ``skip_ms``. Rows and fan-out are those of the daily KPIs.
     """
+    w = row_weight(plays)
     completion = F.when(F.col("duration_ms") > 0,
                         F.least(F.greatest(F.col("ms_played"), F.lit(0)) / F.col("duration_ms"), F.lit(1.0)))
     return matched(plays).groupBy("date", "track_genre").agg(
-        F.count(F.lit(1)).alias("plays"), F.avg(completion).alias("avg_completion"),
-        (F.count_if(F.col("ms_played") < skip_ms) / F.count(F.lit(1))).alias("skip_share"))
+        F.sum(w).alias("plays"),
+        F.try_divide(F.sum(w * completion), F.sum(F.when(completion.isNotNull(), w))).alias("avg_completion"),
+        (F.sum(F.when(F.col("ms_played") < skip_ms, w).otherwise(0)) / F.sum(w)).alias("skip_share"))
 
 
 def _genre_sql():

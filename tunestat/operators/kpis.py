@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.calendar import month_start, safe_ratio, week_start
+from .enrich import row_weight
 from .frequency import most_frequent
 from .sql_views import ENRICHED_PLAYS_SQL
 
@@ -35,17 +36,19 @@ def genre_kpis(plays: DataFrame, period: Column, period_name: str) -> DataFrame:
     play, not per distinct track, and are computed over all rows of the period.
     First level: counts and sums per (period, genre, track_id), combined
     map-side. Second level: totals and the top track per (period, genre).
+    Rows of weighted plays count ``w`` times.
     """
+    w = row_weight(plays)
     per_track = (
         plays.where(F.col("track_genre").isNotNull())
         .withColumn(period_name, period)
         .groupBy(period_name, "track_genre", "track_id")
         .agg(
-            F.count("track_id").alias("n"),
-            F.sum("duration_ms").alias("dur_sum"),
-            F.count("duration_ms").alias("dur_n"),
-            F.sum("popularity").alias("pop_sum"),
-            F.count("popularity").alias("pop_n"),
+            F.sum(F.when(F.col("track_id").isNotNull(), w)).alias("n"),
+            F.sum(w * F.col("duration_ms")).alias("dur_sum"),
+            F.sum(F.when(F.col("duration_ms").isNotNull(), w)).alias("dur_n"),
+            F.sum(w * F.col("popularity")).alias("pop_sum"),
+            F.sum(F.when(F.col("popularity").isNotNull(), w)).alias("pop_n"),
         )
     )
     top = F.min(F.when(F.col("track_id").isNotNull(),
@@ -85,13 +88,14 @@ def hourly_kpis(plays: DataFrame, widen: bool = True) -> DataFrame:
     One scan feeds three grouping sets, (date, hour) with user_id, track_id and
     artists each, counted map-side; a second small aggregation turns them into
     distinct listeners, distinct tracks over rows, and the most frequent artist
-    value (ties to the smallest, null if no row has an artist).
+    value (ties to the smallest, null if no row has an artist). Rows of
+    weighted plays count ``w`` times.
     """
     keys = ["date", "hour"]
     sets = plays.groupingSets(
         [keys + ["user_id"], keys + ["track_id"], keys + ["artists"]],
         "date", "hour", "user_id", "track_id", "artists",
-    ).agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid"))
+    ).agg(F.sum(row_weight(plays)).alias("n"), F.grouping_id().alias("gid"))
     gid = F.col("gid")
     top = F.min(F.when((gid == _BY_ARTIST) & F.col("artists").isNotNull(),
                        F.struct((-F.col("n")).alias("neg"), F.col("artists").alias("v"))))

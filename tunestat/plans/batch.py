@@ -21,7 +21,8 @@ TRANSFORM_SCHEMAS = {"tracks": TRACKS, "users": USERS, "streams": STREAMS_AS_TEX
 KPI_FILE_NAMES = {"daily": "daily_kpi", "hourly": "hourly_kpi"}
 KPI_SCHEMAS = {"daily": DAILY_KPIS, "hourly": HOURLY_KPIS}
 KPI_KEYS = {"daily": ["date", "track_genre"], "hourly": ["date", "hour"]}
-PLAY_KPI_COLUMNS = ["date", "hour", "user_id", "track_id", "track_genre", "duration_ms", "popularity", "artists"]
+# Columns of the play table both KPI tables read; ``w`` is the user-join multiplicity.
+PLAY_KPI_COLUMNS = ["date", "hour", "user_id", "track_id", "track_genre", "duration_ms", "popularity", "artists", "w"]
 
 
 def write_by_date(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -112,7 +113,8 @@ class Warehouse:
 def compute_kpis(spark: SparkSession, tables: dict[str, DataFrame], work: str) -> dict[str, DataFrame]:
     """Clean, validate and enrich, then both KPI tables from one written play table.
 
-    The projected enriched plays are written once, partitioned by date, to the
+    The projected plays, joined to tracks and weighted by their user-join
+    multiplicity, are written once, partitioned by date, to the
     scratch folder ``work``, and both KPI tables read them, so the joins run
     once and lineage is cut. The count of kept plays with no valid time is
     observed during that same write rather than by a separate pass, and the
@@ -125,7 +127,7 @@ def compute_kpis(spark: SparkSession, tables: dict[str, DataFrame], work: str) -
     if isinstance(tables["streams"].schema["listen_time"].dataType, T.StringType):
         gate = Observation("listen_time_gate")
         plays = plays.observe(gate, cleaning.invalid_time_count())
-    joined = enrich.enrich_plays(plays, cleaning.clean_tracks(tables["tracks"]), tables["users"])
+    joined = enrich.weighted_plays(plays, cleaning.clean_tracks(tables["tracks"]), tables["users"])
     path = f"{work}/plays"
     write_by_date(joined.select(*PLAY_KPI_COLUMNS), path)
     if gate is not None:
@@ -165,7 +167,7 @@ def backfill_daily(tables: dict[str, DataFrame], warehouse: Warehouse, first: st
     stop = F.date_add(F.lit(last).cast("date"), 1).cast("timestamp_ntz")
     streams = tables["streams"].where((F.col("listen_time") >= start) & (F.col("listen_time") < stop))
     plays = cleaning.clean_streams(streams)
-    joined = enrich.enrich_plays(plays, cleaning.clean_tracks(tables["tracks"]), tables["users"])
+    joined = enrich.weighted_plays(plays, cleaning.clean_tracks(tables["tracks"]), tables["users"])
     loading.write_dates(kpis.daily_kpis(joined), warehouse.target("daily"))
 
 

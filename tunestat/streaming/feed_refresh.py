@@ -111,7 +111,7 @@ class FeedRefresh:
         tracks = cleaning.clean_tracks(self.sources["tracks"])
         history = cleaning.clean_streams(self.sources["streams"])
         write_by_date(history.select(*HISTORY_COLUMNS), self.history_path)
-        plays = enrich.enrich_plays(self.spark.read.parquet(self.history_path), tracks, self.sources["users"])
+        plays = enrich.weighted_plays(self.spark.read.parquet(self.history_path), tracks, self.sources["users"])
         for kind, rows in self.targets.items():
             self.warehouse.create_target(kind, rows)
             loading.write_dates(self._kpis(kind, plays), self.warehouse.target(kind))
@@ -167,7 +167,7 @@ class FeedRefresh:
         if self.targets:
             history = self.spark.read.parquet(self.history_path).where(F.col("date").isin(dates))
             plays = history.select(*HISTORY_COLUMNS).unionByName(events.select(*HISTORY_COLUMNS))
-            joined = enrich.enrich_plays(plays, cleaning.clean_tracks(self.sources["tracks"]), self.sources["users"])
+            joined = enrich.weighted_plays(plays, cleaning.clean_tracks(self.sources["tracks"]), self.sources["users"])
             for kind in self.targets:
                 loading.write_dates(self._kpis(kind, joined), self.warehouse.target(kind))
         if self.hourly_counts:
