@@ -139,9 +139,13 @@ def test_compute_kpis_writes_one_play_table(spark, scratch):
     out = compute_kpis(spark, t, scratch)
     assert _rows(out["daily"]) == sorted((_d(d), *rest) for d, *rest in DAILY)
     stored = spark.read.parquet(f"{scratch}/plays")
-    # 13 joined rows: the repeated user's play is stored once with weight 2.
-    assert stored.count() == 12
-    assert stored.agg(F.sum("w")).first()[0] == 13
+    # The 11 clean plays are stored once each; the repeated user's play has weight 2.
+    assert stored.count() == 11
+    assert stored.agg(F.sum("w")).first()[0] == 12
+    # With the track in two genres they stand for the 13 joined rows.
+    track_hours = enrich.track_hour_plays(stored, cleaning.clean_tracks(t["tracks"]))
+    assert track_hours.agg(F.sum("w")).first()[0] == 13
+    assert _rows(out["hourly"]) == sorted((_d(d), *rest) for d, *rest in HOURLY)
 
 
 def test_weighted_plays_equal_full_join_and_broadcast_repeats(spark, data_dir):
@@ -156,6 +160,9 @@ def test_weighted_plays_equal_full_join_and_broadcast_repeats(spark, data_dir):
     weighted = enrich.weighted_plays(c["streams"], c["tracks"], c["users"])
     assert _rows(kpis.daily_kpis(weighted)) == _rows(kpis.daily_kpis(full))
     assert _rows(kpis.hourly_kpis(weighted)) == _rows(kpis.hourly_kpis(full))
+    per_track = enrich.track_hour_plays(enrich.user_weighted(c["streams"], c["users"]), c["tracks"])
+    assert _rows(kpis.daily_kpis(per_track)) == _rows(kpis.daily_kpis(full))
+    assert _rows(kpis.hourly_kpis_from_counts(per_track, c["streams"])) == _rows(kpis.hourly_kpis(full))
     assert weighted.agg(F.sum("w")).first()[0] == full.count()
     out = io.StringIO()
     with contextlib.redirect_stdout(out):

@@ -49,6 +49,16 @@ def kpi_plays(spark: SparkSession, root: str) -> DataFrame:
     return enrich.weighted_plays(c["streams"], c["tracks"], c["users"])
 
 
+def track_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted clean plays collapsed per (date, hour, track_id) and joined to clean tracks.
+
+    For queries that need only dates, hours, track attributes and play counts:
+    hot tracks are combined before the track join instead of inside it.
+    """
+    c = clean_plays(spark, root)
+    return enrich.track_hour_plays(enrich.user_weighted(c["streams"], c["users"]), c["tracks"])
+
+
 def clean_tracks(spark: SparkSession, root: str) -> DataFrame:
     """Distinct complete catalog rows."""
     return cleaning.clean_tracks(read_sources(spark, root)["tracks"])
@@ -74,27 +84,29 @@ def enriched_plays(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Daily KPIs per date and genre."""
-    return kpis.daily_kpis(kpi_plays(spark, root))
+    return kpis.daily_kpis(track_hours(spark, root))
 
 
 def hourly_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Hourly KPIs per date and hour."""
-    return kpis.hourly_kpis(kpi_plays(spark, root))
+    c = clean_plays(spark, root)
+    weighted = enrich.user_weighted(c["streams"], c["users"])
+    return kpis.hourly_kpis_from_counts(enrich.track_hour_plays(weighted, c["tracks"]), c["streams"])
 
 
 def top_artists_per_day(spark: SparkSession, root: str) -> DataFrame:
     """The most-played artist value of each date."""
-    return kpis.top_artists_per_day(kpi_plays(spark, root))
+    return kpis.top_artists_per_day(track_hours(spark, root))
 
 
 def weekly_genre_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Daily KPIs computed over whole Monday-based weeks."""
-    return kpis.weekly_genre_kpis(kpi_plays(spark, root))
+    return kpis.weekly_genre_kpis(track_hours(spark, root))
 
 
 def monthly_genre_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Daily KPIs computed over whole calendar months."""
-    return kpis.monthly_genre_kpis(kpi_plays(spark, root))
+    return kpis.monthly_genre_kpis(track_hours(spark, root))
 
 
 def _warehouse(spark: SparkSession, root: str, label: str, kinds=("daily", "hourly"),
@@ -364,7 +376,7 @@ def genre_daily_share(spark: SparkSession, root: str) -> DataFrame:
     """Each genre's share of a day's matched plays."""
     from .operators import genre
 
-    return genre.genre_daily_share(kpi_plays(spark, root))
+    return genre.genre_daily_share(track_hours(spark, root))
 
 
 def genre_completion_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -385,14 +397,14 @@ def genre_rolling_7day(spark: SparkSession, root: str) -> DataFrame:
     """Per genre: plays per day and over the seven days ending that day."""
     from .operators import genre
 
-    return genre.genre_rolling_7day(kpi_plays(spark, root))
+    return genre.genre_rolling_7day(track_hours(spark, root))
 
 
 def genre_day_over_day(spark: SparkSession, root: str) -> DataFrame:
     """Per genre and day: plays against the previous calendar day."""
     from .operators import genre
 
-    return genre.genre_day_over_day(kpi_plays(spark, root))
+    return genre.genre_day_over_day(track_hours(spark, root))
 
 
 def genre_hourly_plays(spark: SparkSession, root: str) -> DataFrame:
@@ -406,14 +418,14 @@ def top_tracks_per_genre_day(spark: SparkSession, root: str) -> DataFrame:
     """The ten most-played tracks of each genre and day."""
     from .operators import genre
 
-    return genre.top_tracks_per_genre_day(kpi_plays(spark, root))
+    return genre.top_tracks_per_genre_day(track_hours(spark, root))
 
 
 def top_artists_per_hour_k(spark: SparkSession, root: str) -> DataFrame:
     """The five most-played artist values of each hour."""
     from .operators import genre
 
-    return genre.top_artists_per_hour_k(kpi_plays(spark, root))
+    return genre.top_artists_per_hour_k(track_hours(spark, root))
 
 
 def artist_daily_plays(spark: SparkSession, root: str) -> DataFrame:
@@ -551,4 +563,4 @@ def hourly_plays_forecast(spark: SparkSession, root: str) -> DataFrame:
 
     # Left joins keep every clean play, so the last date needs no join.
     as_of = _streams_clean(spark, root).agg(F.max("date")).first()[0]
-    return models.forecast_hourly_plays(kpi_plays(spark, root), as_of)
+    return models.forecast_hourly_plays(track_hours(spark, root), as_of)

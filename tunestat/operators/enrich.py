@@ -51,20 +51,49 @@ def user_multiplicity(users: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("user_rows")).where(F.col("user_rows") > 1))
 
 
-def weighted_plays(plays: DataFrame, tracks: DataFrame, users: DataFrame,
-                   broadcast_rows: int = BROADCAST_REPEAT_ROWS) -> DataFrame:
-    """Clean plays joined to every clean track row, with a weight ``w`` for the user join.
+def repeat_weights(users: DataFrame, broadcast_rows: int = BROADCAST_REPEAT_ROWS) -> DataFrame:
+    """The repeated user ids with their row counts, ready to join.
+
+    The table is counted first and marked for broadcast only if it holds at most
+    ``broadcast_rows`` rows; beyond that it is joined like any other table.
+    """
+    repeats = user_multiplicity(users)
+    return F.broadcast(repeats) if repeats.count() <= broadcast_rows else repeats
+
+
+def apply_weights(plays: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Plays with ``w``: the number of users rows each joins (1 for unknown or unrepeated ids)."""
+    return (plays.join(repeats, "user_id", "left")
+            .withColumn("w", F.coalesce(F.col("user_rows"), F.lit(1).cast("bigint"))).drop("user_rows"))
+
+
+def user_weighted(plays: DataFrame, users: DataFrame, broadcast_rows: int = BROADCAST_REPEAT_ROWS) -> DataFrame:
+    """Plays weighted by their user-join multiplicity instead of joined to the whole users table.
 
     The KPIs use users only for multiplicity: a play joins every users row of
     its id, and a play of an unknown user is kept once. So instead of
     multiplying rows, each play carries ``w``, the number of rows it would
-    become (1 for unknown or unrepeated ids). Only repeated ids are joined;
-    their table is counted first and broadcast only if it holds at most
-    ``broadcast_rows`` rows, so the plays are not shuffled for this join.
-    Aggregates over the result use ``sum(w)`` where a row count is meant.
+    become. Only repeated ids are joined, and when their table is small it is
+    broadcast, so the plays are not shuffled for this join. Aggregates use
+    ``sum(w)`` where a row count is meant.
     """
-    repeats = user_multiplicity(users)
-    side = F.broadcast(repeats) if repeats.count() <= broadcast_rows else repeats
-    weighted = (plays.join(side, "user_id", "left")
-                .withColumn("w", F.coalesce(F.col("user_rows"), F.lit(1).cast("bigint"))).drop("user_rows"))
-    return join_with_suffixes(weighted, tracks, ["track_id"], "left")
+    return apply_weights(plays, repeat_weights(users, broadcast_rows))
+
+
+def weighted_plays(plays: DataFrame, tracks: DataFrame, users: DataFrame,
+                   broadcast_rows: int = BROADCAST_REPEAT_ROWS) -> DataFrame:
+    """Clean weighted plays (see :func:`user_weighted`) joined to every clean track row."""
+    return join_with_suffixes(user_weighted(plays, users, broadcast_rows), tracks, ["track_id"], "left")
+
+
+def track_hour_plays(plays: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Plays collapsed to one weighted row per (date, hour, track_id), joined to every clean track row.
+
+    ``plays`` are clean plays, weighted (``w``) or not. The grouping combines
+    map-side, so a track holding a large share of all plays arrives at the
+    track join as at most one row per date and hour, and the join never sees a
+    hot key. The result is a weighted play table for every count, mean and
+    most-played value by date, hour or track attribute; it has no user column.
+    """
+    counts = plays.groupBy("date", "hour", "track_id").agg(F.sum(row_weight(plays)).alias("w"))
+    return join_with_suffixes(counts, tracks, ["track_id"], "left")

@@ -108,6 +108,28 @@ def hourly_kpis(plays: DataFrame, widen: bool = True) -> DataFrame:
     return widen_numerics(out) if widen else out
 
 
+def hourly_kpis_from_counts(track_hours: DataFrame, plays: DataFrame, widen: bool = True) -> DataFrame:
+    """Hourly KPIs from per-track weighted rows and the clean plays, without joining plays to tracks.
+
+    ``track_hours`` comes from :func:`..enrich.track_hour_plays`; ``plays`` are
+    the clean plays it was built from. The joins keep every play, so distinct
+    listeners and distinct tracks of an hour are those of the plays; joined
+    rows and artist counts are weighted sums over ``track_hours``. Each part is
+    a small aggregation, and distinct listeners shuffle on (date, hour,
+    user_id), so a busy hour or a looping account is spread out.
+    """
+    keys = ["date", "hour"]
+    listeners = plays.groupBy(*keys).agg(F.countDistinct("user_id").alias("unique_listeners"))
+    tracks = track_hours.groupBy(*keys).agg(
+        F.countDistinct("track_id").alias("distinct_tracks"), F.sum("w").alias("rows"))
+    artist = most_frequent(track_hours, keys, "artists", out="top_artists_per_hour")
+    out = (listeners.join(tracks, keys).join(artist, keys)
+           .select(*keys, "unique_listeners",
+                   safe_ratio(F.col("distinct_tracks"), F.col("rows")).alias("track_diversity_index"),
+                   "top_artists_per_hour"))
+    return widen_numerics(out) if widen else out
+
+
 def top_artists_per_day(plays: DataFrame) -> DataFrame:
     """Per date, the most frequent artists value over all enriched plays (a collaboration is its own artist)."""
     return most_frequent(plays, ["date"], "artists", out="top_artists_per_day")

@@ -22,7 +22,7 @@ KPI_FILE_NAMES = {"daily": "daily_kpi", "hourly": "hourly_kpi"}
 KPI_SCHEMAS = {"daily": DAILY_KPIS, "hourly": HOURLY_KPIS}
 KPI_KEYS = {"daily": ["date", "track_genre"], "hourly": ["date", "hour"]}
 # Columns of the play table both KPI tables read; ``w`` is the user-join multiplicity.
-PLAY_KPI_COLUMNS = ["date", "hour", "user_id", "track_id", "track_genre", "duration_ms", "popularity", "artists", "w"]
+PLAY_KPI_COLUMNS = ["date", "hour", "user_id", "track_id", "w"]
 
 
 def write_by_date(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -113,10 +113,10 @@ class Warehouse:
 def compute_kpis(spark: SparkSession, tables: dict[str, DataFrame], work: str) -> dict[str, DataFrame]:
     """Clean, validate and enrich, then both KPI tables from one written play table.
 
-    The projected plays, joined to tracks and weighted by their user-join
-    multiplicity, are written once, partitioned by date, to the
-    scratch folder ``work``, and both KPI tables read them, so the joins run
-    once and lineage is cut. The count of kept plays with no valid time is
+    The projected plays, weighted by their user-join multiplicity, are written
+    once, partitioned by date, to the scratch folder ``work``, and both KPI
+    tables read them (lineage is cut there). Both collapse them per (date,
+    hour, track_id) before the track join, so a hot track is combined map-side. The count of kept plays with no valid time is
     observed during that same write rather than by a separate pass, and the
     function raises before returning any KPI if it is not zero, so nothing
     reaches a target or a published file.
@@ -127,13 +127,14 @@ def compute_kpis(spark: SparkSession, tables: dict[str, DataFrame], work: str) -
     if isinstance(tables["streams"].schema["listen_time"].dataType, T.StringType):
         gate = Observation("listen_time_gate")
         plays = plays.observe(gate, cleaning.invalid_time_count())
-    joined = enrich.weighted_plays(plays, cleaning.clean_tracks(tables["tracks"]), tables["users"])
+    weighted = enrich.user_weighted(plays, tables["users"])
     path = f"{work}/plays"
-    write_by_date(joined.select(*PLAY_KPI_COLUMNS), path)
+    write_by_date(weighted.select(*PLAY_KPI_COLUMNS), path)
     if gate is not None:
         cleaning.raise_on_invalid_times(gate.get["bad"])
     stored = spark.read.parquet(path)
-    return {"daily": kpis.daily_kpis(stored), "hourly": kpis.hourly_kpis(stored)}
+    track_hours = enrich.track_hour_plays(stored, cleaning.clean_tracks(tables["tracks"]))
+    return {"daily": kpis.daily_kpis(track_hours), "hourly": kpis.hourly_kpis_from_counts(track_hours, stored)}
 
 
 def run_kpi_batch(spark: SparkSession, sources: dict[str, DataFrame], root: str, warehouse: Warehouse) -> None:
@@ -167,8 +168,9 @@ def backfill_daily(tables: dict[str, DataFrame], warehouse: Warehouse, first: st
     stop = F.date_add(F.lit(last).cast("date"), 1).cast("timestamp_ntz")
     streams = tables["streams"].where((F.col("listen_time") >= start) & (F.col("listen_time") < stop))
     plays = cleaning.clean_streams(streams)
-    joined = enrich.weighted_plays(plays, cleaning.clean_tracks(tables["tracks"]), tables["users"])
-    loading.write_dates(kpis.daily_kpis(joined), warehouse.target("daily"))
+    weighted = enrich.user_weighted(plays, tables["users"])
+    track_hours = enrich.track_hour_plays(weighted, cleaning.clean_tracks(tables["tracks"]))
+    loading.write_dates(kpis.daily_kpis(track_hours), warehouse.target("daily"))
 
 
 def _batch_sql():

@@ -73,6 +73,7 @@ class FeedRefresh:
     sources: dict[str, DataFrame]
     targets: dict[str, DataFrame] = field(default_factory=dict)
     hourly_counts: bool = False
+    _repeats: DataFrame | None = field(default=None, init=False, repr=False)
 
     @property
     def log_path(self) -> str:
@@ -108,18 +109,23 @@ class FeedRefresh:
         marker = f"{self.root}/initialized"
         if _exists(self.spark, marker):
             return
-        tracks = cleaning.clean_tracks(self.sources["tracks"])
         history = cleaning.clean_streams(self.sources["streams"])
         write_by_date(history.select(*HISTORY_COLUMNS), self.history_path)
-        plays = enrich.weighted_plays(self.spark.read.parquet(self.history_path), tracks, self.sources["users"])
+        plays = self.spark.read.parquet(self.history_path)
         for kind, rows in self.targets.items():
             self.warehouse.create_target(kind, rows)
             loading.write_dates(self._kpis(kind, plays), self.warehouse.target(kind))
         self.spark.createDataFrame([(True,)], "done boolean").write.mode("overwrite").parquet(marker)
 
-    @staticmethod
-    def _kpis(kind: str, plays: DataFrame) -> DataFrame:
-        return kpis.daily_kpis(plays) if kind == "daily" else kpis.hourly_kpis(plays)
+    def _kpis(self, kind: str, plays: DataFrame) -> DataFrame:
+        """A KPI table over clean plays, weighted by user rows and collapsed per track and hour."""
+        if self._repeats is None:
+            self._repeats = enrich.repeat_weights(self.sources["users"])
+        weighted = enrich.apply_weights(plays, self._repeats)
+        track_hours = enrich.track_hour_plays(weighted, cleaning.clean_tracks(self.sources["tracks"]))
+        if kind == "daily":
+            return kpis.daily_kpis(track_hours)
+        return kpis.hourly_kpis_from_counts(track_hours, plays)
 
     def _earlier(self, path: str, epoch: int) -> DataFrame | None:
         if not _exists(self.spark, path):
@@ -167,9 +173,8 @@ class FeedRefresh:
         if self.targets:
             history = self.spark.read.parquet(self.history_path).where(F.col("date").isin(dates))
             plays = history.select(*HISTORY_COLUMNS).unionByName(events.select(*HISTORY_COLUMNS))
-            joined = enrich.weighted_plays(plays, cleaning.clean_tracks(self.sources["tracks"]), self.sources["users"])
             for kind in self.targets:
-                loading.write_dates(self._kpis(kind, joined), self.warehouse.target(kind))
+                loading.write_dates(self._kpis(kind, plays), self.warehouse.target(kind))
         if self.hourly_counts:
             loading.write_dates(hourly_play_counts(events), self.counts_path)
 
