@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tunestat import jobs
-from tunestat.operators import activity, feed, genre, kpis, loading, quality, reconcile, sequence, sql_views
+from tunestat.operators import activity, audience, feed, genre, kpis, loading, quality, reconcile, sequence, sql_views
 from tunestat.plans import batch
 from tunestat.sources import csvzone
 
@@ -43,6 +43,8 @@ CASES = {
     "kpi_reconciliation_daily": (jobs.kpi_reconciliation_daily, reconcile.KPI_RECONCILIATION_DAILY_SQL),
     "kpi_reconciliation_hourly": (jobs.kpi_reconciliation_hourly, reconcile.KPI_RECONCILIATION_HOURLY_SQL),
     "listening_sessions": (jobs.listening_sessions, sequence.LISTENING_SESSIONS_SQL),
+    "session_length_daily": (jobs.session_length_daily, sequence.SESSION_LENGTH_DAILY_SQL),
+    **{name: (getattr(jobs, name), sql) for name, sql in audience.AUDIENCE_SQL.items()},
     **{name: (getattr(jobs, name), sql) for name, sql in activity.ACTIVITY_SQL.items()},
     **{name: (getattr(jobs, name), sql) for name, sql in genre.GENRE_SQL.items()},
     **{name: (getattr(jobs, name), sql) for name, sql in quality.QUALITY_SQL.items()},

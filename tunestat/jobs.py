@@ -386,6 +386,41 @@ def genre_completion_daily(spark: SparkSession, root: str) -> DataFrame:
     return genre.genre_completion_daily(kpi_plays(spark, root))
 
 
+def listener_churn_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Per week: last week's listeners, those who did not play this week, and those who came back later."""
+    from pyspark.sql import functions as F
+
+    from .functions.calendar import week_start
+    from .operators import activity
+
+    plays = _streams_clean(spark, root)
+    last_week = plays.agg(week_start(F.max("date"))).first()[0]
+    return activity.listener_churn_weekly(plays, last_week)
+
+
+def country_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and user_country: plays, distinct listeners and distinct tracks over plays joined to users."""
+    from .operators import audience
+
+    c = clean_plays(spark, root)
+    return audience.country_daily_kpis(c["streams"], c["users"])
+
+
+def age_band_genre_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per ten-year age band and genre: matched plays and their share of the band's plays."""
+    from .operators import audience
+
+    c = clean_plays(spark, root)
+    return audience.age_band_genre_share(c["streams"], c["tracks"], c["users"])
+
+
+def artist_weekly_trending(spark: SparkSession, root: str) -> DataFrame:
+    """Per week: the ten artist values whose plays grew most over the week before."""
+    from .operators import genre
+
+    return genre.artist_weekly_trending(track_hours(spark, root))
+
+
 def platform_daily_plays(spark: SparkSession, root: str) -> DataFrame:
     """Per day and client platform: plays, distinct listeners and hours listened."""
     from .operators import activity
@@ -528,6 +563,13 @@ def listening_sessions(spark: SparkSession, root: str) -> DataFrame:
     return sequence.listening_sessions(spark, _streams_clean(spark, root))
 
 
+def session_length_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: listening sessions, and the median and 90th percentile of their length and plays."""
+    from .operators import sequence
+
+    return sequence.session_length_daily(listening_sessions(spark, root))
+
+
 def track_transition_rank(spark: SparkSession, root: str) -> DataFrame:
     """PageRank of tracks over listeners' play-to-play transitions."""
     from pyspark.sql import functions as F

@@ -66,6 +66,29 @@ def listener_weekly_retention(plays: DataFrame) -> DataFrame:
     return active.join(sizes, "cohort_week").select("cohort_week", "week_offset", "cohort_size", "active_users")
 
 
+def listener_churn_weekly(plays: DataFrame, last_week) -> DataFrame:
+    """Per week: listeners of the week before, those absent this week, and those of them who return later.
+
+    Weeks start on Monday. A listener active in week W and not in W + 1 has
+    churned in W + 1; they return later if they play in any later week. Weeks
+    after ``last_week`` (the last week with plays) are not reported, since
+    nobody could have played in them yet. The window over each listener's
+    active weeks is bounded by the number of weeks, however many plays the
+    listener has.
+    """
+    weeks = plays.select("user_id", week_start(F.col("date")).alias("week")).distinct()
+    following = F.lead("week").over(Window.partitionBy("user_id").orderBy("week"))
+    nxt = F.col("next_week")
+    absent = F.col("absence_week")
+    return (weeks.withColumn("next_week", following)
+            .withColumn("absence_week", F.date_add("week", 7))
+            .where(absent <= F.lit(last_week))
+            .groupBy(absent.alias("week")).agg(
+                F.count(F.lit(1)).alias("previous_week_listeners"),
+                F.count_if(nxt.isNull() | (nxt > absent)).alias("churned_listeners"),
+                F.count_if(nxt > absent).alias("returned_later")))
+
+
 def platform_daily_plays(plays: DataFrame) -> DataFrame:
     """Per date and client platform: plays, distinct listeners and hours listened."""
     return plays.groupBy("date", "platform").agg(
@@ -142,6 +165,14 @@ s AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY 1)
 SELECT c.cohort_week, CAST(date_diff('day', c.cohort_week, w.wk) / 7 AS INTEGER) AS week_offset,
        s.cohort_size, count(*) AS active_users
 FROM w JOIN c USING (user_id) JOIN s ON s.cohort_week = c.cohort_week GROUP BY 1, 2, 3""",
+        "listener_churn_weekly": f"""
+WITH w AS (SELECT DISTINCT user_id, CAST(date_trunc('week', date) AS DATE) AS wk FROM {cs}),
+n AS (SELECT wk, lead(wk) OVER (PARTITION BY user_id ORDER BY wk) AS nxt FROM w),
+m AS (SELECT max(wk) AS last FROM w)
+SELECT CAST(wk + INTERVAL 7 DAY AS DATE) AS week, count(*) AS previous_week_listeners,
+       count(*) FILTER (WHERE nxt IS NULL OR nxt > wk + INTERVAL 7 DAY) AS churned_listeners,
+       count(*) FILTER (WHERE nxt > wk + INTERVAL 7 DAY) AS returned_later
+FROM n, m WHERE wk < m.last GROUP BY 1""",
         "track_first_play": f"""
 SELECT track_id, min(listen_time) AS first_listen, CAST(min(listen_time) AS DATE) AS first_date,
        count(*) AS plays, count(DISTINCT user_id) AS listeners FROM {cs} GROUP BY track_id""",

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.calendar import week_start
 from .enrich import row_weight
-from .frequency import top_k_by_count
+from .frequency import top_k, top_k_by_count
 
 
 def matched(plays: DataFrame) -> DataFrame:
@@ -79,6 +80,26 @@ def artist_daily_plays(plays: DataFrame) -> DataFrame:
         F.sum(row_weight(plays)).alias("plays"), F.countDistinct("user_id").alias("listeners"))
 
 
+def artist_weekly_trending(plays: DataFrame, k: int = 10) -> DataFrame:
+    """Per week, the k artist values whose plays grew most over the previous week.
+
+    Weeks start on Monday. ``previous_plays`` is 0 when the artist had no play
+    the week before; ties go to the smallest artists value. Plays are joined
+    rows, as in the daily KPIs. The self-join pairs one week's per-artist
+    counts with the week before, so each side holds at most one row per week
+    and artist.
+    """
+    weekly = (plays.where(F.col("artists").isNotNull())
+              .groupBy(week_start(F.col("date")).alias("week"), "artists")
+              .agg(F.sum(row_weight(plays)).alias("plays")))
+    before = weekly.select(F.date_add("week", 7).alias("week"), "artists", F.col("plays").alias("previous_plays"))
+    grown = (weekly.join(before, ["week", "artists"], "left")
+             .withColumn("previous_plays", F.coalesce("previous_plays", F.lit(0).cast("bigint")))
+             .withColumn("growth", F.col("plays") - F.col("previous_plays")))
+    return top_k(grown, ["week"], [F.col("growth").desc(), F.col("artists").asc()], k).select(
+        "week", "place", "artists", "plays", "previous_plays", "growth")
+
+
 # A play shorter than thirty seconds counts as a skip.
 SKIP_MS = 30_000
 
@@ -149,6 +170,15 @@ SELECT date, track_genre, count(*) AS plays,
        avg(CASE WHEN duration_ms > 0 THEN least(greatest(ms_played, 0) / duration_ms, 1.0) END) AS avg_completion,
        count(*) FILTER (WHERE ms_played < 30000) / count(*) AS skip_share
 FROM {e} WHERE track_genre IS NOT NULL GROUP BY 1, 2""",
+        "artist_weekly_trending": f"""
+WITH c AS (SELECT CAST(date_trunc('week', date) AS DATE) AS week, artists, count(*) AS plays
+           FROM {e} WHERE artists IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT a.week, a.artists, a.plays, coalesce(b.plays, 0) AS previous_plays,
+             a.plays - coalesce(b.plays, 0) AS growth
+      FROM c a LEFT JOIN c b ON b.artists = a.artists AND b.week = a.week - INTERVAL 7 DAY)
+SELECT week, CAST(place AS INTEGER) AS place, artists, plays, previous_plays, growth FROM (
+  SELECT *, row_number() OVER (PARTITION BY week ORDER BY growth DESC, artists) AS place FROM g)
+WHERE place <= 10""",
         "artist_daily_plays": f"""
 SELECT date, artists, count(*) AS plays, count(DISTINCT user_id) AS listeners
 FROM {e} WHERE artists IS NOT NULL GROUP BY 1, 2""",

@@ -161,6 +161,24 @@ def listening_sessions(spark: SparkSession, plays: DataFrame, gap_minutes: int =
     ).select("user_id", "session_start", "session_end", "plays", "distinct_tracks")
 
 
+def session_length_daily(sessions: DataFrame) -> DataFrame:
+    """Per date of session start: sessions, and the exact median and 90th percentile of
+    session length in seconds and of plays per session.
+
+    ``sessions`` is the output of :func:`listening_sessions`. The exact
+    percentile keeps a count per distinct value, combined map-side, so its
+    state grows with the distinct lengths of a day, not with its sessions.
+    """
+    seconds = (wallclock_micros(F.col("session_end")) - wallclock_micros(F.col("session_start"))) / 1_000_000.0
+    return (sessions.select(F.to_date("session_start").alias("date"), seconds.alias("seconds"), "plays")
+            .groupBy("date").agg(
+                F.count(F.lit(1)).alias("sessions"),
+                F.percentile("seconds", 0.5).alias("median_session_seconds"),
+                F.percentile("seconds", 0.9).alias("p90_session_seconds"),
+                F.percentile("plays", 0.5).alias("median_session_plays"),
+                F.percentile("plays", 0.9).alias("p90_session_plays")))
+
+
 def track_transitions(spark: SparkSession, plays: DataFrame) -> DataFrame:
     """Weighted play-to-play transitions a -> b (a != b) between consecutive plays of a listener."""
     scanned = ordered_scan(spark, plays)
@@ -187,3 +205,19 @@ FROM s GROUP BY user_id, sid
 
 # Reference SQL (DuckDB): listening sessions with a 30-minute gap, by a per-listener window.
 LISTENING_SESSIONS_SQL = _sessions_sql()
+
+
+def _session_length_sql():
+    return f"""
+WITH s AS ({LISTENING_SESSIONS_SQL})
+SELECT CAST(session_start AS DATE) AS date, count(*) AS sessions,
+       quantile_cont(epoch(session_end) - epoch(session_start), 0.5) AS median_session_seconds,
+       quantile_cont(epoch(session_end) - epoch(session_start), 0.9) AS p90_session_seconds,
+       quantile_cont(plays, 0.5) AS median_session_plays,
+       quantile_cont(plays, 0.9) AS p90_session_plays
+FROM s GROUP BY 1
+"""
+
+
+# Reference SQL (DuckDB): per start date, session count and exact length and size percentiles.
+SESSION_LENGTH_DAILY_SQL = _session_length_sql()
