@@ -14,6 +14,7 @@ from .support import assert_same_rows, duck
 CASES = {
     "daily_kpis": (jobs.daily_kpis, kpis.DAILY_KPIS_SQL),
     "hourly_kpis": (jobs.hourly_kpis, kpis.HOURLY_KPIS_SQL),
+    "daily_kpis_with_totals": (jobs.daily_kpis_with_totals, kpis.DAILY_KPIS_WITH_TOTALS_SQL),
     "top_artists_per_day": (jobs.top_artists_per_day, kpis.TOP_ARTISTS_PER_DAY_SQL),
     "clean_tracks": (jobs.clean_tracks, sql_views.CLEAN_TRACKS_SQL),
     "clean_streams": (jobs.clean_streams, sql_views.CLEAN_STREAMS_SQL),

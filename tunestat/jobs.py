@@ -94,6 +94,11 @@ def hourly_kpis(spark: SparkSession, root: str) -> DataFrame:
     return kpis.hourly_kpis_from_counts(enrich.track_hour_plays(weighted, c["tracks"]), c["streams"])
 
 
+def daily_kpis_with_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Daily KPIs per date and genre, plus one all-genre total row per date."""
+    return kpis.daily_kpis_with_totals(track_hours(spark, root))
+
+
 def top_artists_per_day(spark: SparkSession, root: str) -> DataFrame:
     """The most-played artist value of each date."""
     return kpis.top_artists_per_day(track_hours(spark, root))

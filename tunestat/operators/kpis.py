@@ -29,6 +29,29 @@ def widen_numerics(df: DataFrame) -> DataFrame:
     ])
 
 
+def _track_sums(w: Column) -> list[Column]:
+    """Weighted play count and the sums behind the mean duration and popularity."""
+    return [
+        F.sum(F.when(F.col("track_id").isNotNull(), w)).alias("n"),
+        F.sum(w * F.col("duration_ms")).alias("dur_sum"),
+        F.sum(F.when(F.col("duration_ms").isNotNull(), w)).alias("dur_n"),
+        F.sum(w * F.col("popularity")).alias("pop_sum"),
+        F.sum(F.when(F.col("popularity").isNotNull(), w)).alias("pop_n"),
+    ]
+
+
+def _genre_level(per_track: DataFrame, period_name: str) -> DataFrame:
+    """Second level: totals, means and the top track per (period, genre) from per-track sums."""
+    top = F.min(F.when(F.col("track_id").isNotNull(),
+                       F.struct((-F.col("n")).alias("neg"), F.col("track_id").alias("v"))))
+    return per_track.groupBy(period_name, "track_genre").agg(
+        F.sum("n").alias("listen_count"),
+        F.try_divide(F.sum("dur_sum").cast("double"), F.sum("dur_n")).alias("avg_track_duration"),
+        F.try_divide(F.sum("pop_sum").cast("double"), F.sum("pop_n")).alias("popularity_index"),
+        top["v"].alias("most_popular_track"),
+    )
+
+
 def genre_kpis(plays: DataFrame, period: Column, period_name: str) -> DataFrame:
     """Plays, mean duration, mean popularity and most-played track per period and genre.
 
@@ -38,27 +61,29 @@ def genre_kpis(plays: DataFrame, period: Column, period_name: str) -> DataFrame:
     map-side. Second level: totals and the top track per (period, genre).
     Rows of weighted plays count ``w`` times.
     """
-    w = row_weight(plays)
     per_track = (
         plays.where(F.col("track_genre").isNotNull())
         .withColumn(period_name, period)
         .groupBy(period_name, "track_genre", "track_id")
-        .agg(
-            F.sum(F.when(F.col("track_id").isNotNull(), w)).alias("n"),
-            F.sum(w * F.col("duration_ms")).alias("dur_sum"),
-            F.sum(F.when(F.col("duration_ms").isNotNull(), w)).alias("dur_n"),
-            F.sum(w * F.col("popularity")).alias("pop_sum"),
-            F.sum(F.when(F.col("popularity").isNotNull(), w)).alias("pop_n"),
-        )
-    )
-    top = F.min(F.when(F.col("track_id").isNotNull(),
-                       F.struct((-F.col("n")).alias("neg"), F.col("track_id").alias("v"))))
-    return per_track.groupBy(period_name, "track_genre").agg(
-        F.sum("n").alias("listen_count"),
-        F.try_divide(F.sum("dur_sum").cast("double"), F.sum("dur_n")).alias("avg_track_duration"),
-        F.try_divide(F.sum("pop_sum").cast("double"), F.sum("pop_n")).alias("popularity_index"),
-        top["v"].alias("most_popular_track"),
+        .agg(*_track_sums(row_weight(plays)))
     )
+    return _genre_level(per_track, period_name)
+
+
+def daily_kpis_with_totals(plays: DataFrame) -> DataFrame:
+    """The daily KPIs plus, per date, one all-genre row (``track_genre`` null, ``is_total`` true).
+
+    The total row is over the same matched rows: its most-played track counts
+    a track's plays across all its genres. One scan feeds two grouping sets at
+    the first level, (date, genre, track) and (date, track), so the total rows
+    cost no second pass over the plays.
+    """
+    per_track = (plays.where(F.col("track_genre").isNotNull())
+                 .groupingSets([["date", "track_genre", "track_id"], ["date", "track_id"]],
+                               "date", "track_genre", "track_id")
+                 .agg(*_track_sums(row_weight(plays))))
+    out = _genre_level(per_track, "date").withColumn("is_total", F.col("track_genre").isNull())
+    return widen_numerics(out.select(*DAILY_COLUMNS, "is_total"))
 
 
 def daily_kpis(plays: DataFrame, widen: bool = True) -> DataFrame:
@@ -170,6 +195,19 @@ FROM agg LEFT JOIN top ON agg.date = top.date AND agg.hour = top.hour
 # Reference SQL (DuckDB): daily KPIs over the enriched plays.
 DAILY_KPIS_SQL = daily_kpis_sql(ENRICHED_PLAYS_SQL)
 
+# Reference SQL (DuckDB): daily KPIs per genre plus one all-genre row per date.
+DAILY_KPIS_WITH_TOTALS_SQL = f"""
+WITH e AS ({ENRICHED_PLAYS_SQL}), m AS (SELECT * FROM e WHERE track_genre IS NOT NULL),
+agg AS (SELECT date, count(track_id) AS n, avg(duration_ms) AS d, avg(popularity) AS p FROM m GROUP BY 1),
+tc AS (SELECT date, track_id, count(*) AS c FROM m GROUP BY 1, 2),
+top AS (SELECT date, track_id FROM (
+          SELECT *, row_number() OVER (PARTITION BY date ORDER BY c DESC, track_id) AS rn FROM tc) WHERE rn = 1)
+SELECT *, false AS is_total FROM ({DAILY_KPIS_SQL})
+UNION ALL
+SELECT agg.date, NULL AS track_genre, CAST(n AS DOUBLE), CAST(d AS DOUBLE), CAST(p AS DOUBLE), top.track_id, true
+FROM agg LEFT JOIN top ON agg.date = top.date
+"""
+
 # Reference SQL (DuckDB): hourly KPIs over the enriched plays.
 HOURLY_KPIS_SQL = hourly_kpis_sql(ENRICHED_PLAYS_SQL)
 
