@@ -66,3 +66,17 @@ def test_age_band_genre_share_uses_known_ages_only(spark):
     plays, users, tracks = _audience_tables(spark)
     out = audience.age_band_genre_share(plays, tracks, users).withColumn("share", F.round("share", 6))
     assert _rows(out) == [(20, "pop", 2, 1.0), (30, "jazz", 1, 0.5), (30, "rock", 1, 0.5)]
+
+
+def test_signup_to_first_play_counts_never_played_and_early_plays(spark):
+    t = datetime.datetime
+    # User 1 has two rows and signs up at the earlier one; user 2 never plays;
+    # user 3 has a play before signup; user 9 is not in users.
+    users = spark.createDataFrame(
+        [(1, t(2024, 1, 1, 10)), (1, t(2024, 1, 3)), (2, t(2024, 1, 2)), (3, t(2024, 1, 9, 12))],
+        "user_id bigint, signup_time timestamp_ntz")
+    plays = spark.createDataFrame(
+        [(1, t(2024, 1, 1, 13, 30)), (1, t(2024, 1, 5)), (3, t(2024, 1, 9, 10, 30)), (9, t(2024, 1, 1))],
+        "user_id bigint, listen_time timestamp_ntz")
+    out = audience.signup_to_first_play(plays, users)
+    assert _rows(out) == [(D(2024, 1, 1), 2, 1, 0, 3.0, 3.0), (D(2024, 1, 8), 1, 1, 1, -2.0, -2.0)]

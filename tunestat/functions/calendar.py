@@ -16,6 +16,11 @@ def listen_hour(ts: Column) -> Column:
     return F.hour(ts)
 
 
+def wallclock_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a wall-clock timestamp, with no zone involved."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+
+
 def week_start(date: Column) -> Column:
     """The Monday on or before a date."""
     return F.date_sub(date, (F.dayofweek(date) + 5) % 7)

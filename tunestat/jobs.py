@@ -419,6 +419,14 @@ def age_band_genre_share(spark: SparkSession, root: str) -> DataFrame:
     return audience.age_band_genre_share(c["streams"], c["tracks"], c["users"])
 
 
+def signup_to_first_play(spark: SparkSession, root: str) -> DataFrame:
+    """Per signup week: accounts, accounts that played, and hours from signup to the first play."""
+    from .operators import audience
+
+    c = clean_plays(spark, root)
+    return audience.signup_to_first_play(c["streams"], c["users"])
+
+
 def artist_weekly_trending(spark: SparkSession, root: str) -> DataFrame:
     """Per week: the ten artist values whose plays grew most over the week before."""
     from .operators import genre

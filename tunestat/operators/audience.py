@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.calendar import wallclock_micros, week_start
+
 # Width of an age band in years: 20 covers ages 20 to 29.
 AGE_BAND_YEARS = 10
 
@@ -51,6 +53,32 @@ def age_band_genre_share(plays: DataFrame, tracks: DataFrame, users: DataFrame,
     return counts.select("age_band", "track_genre", "plays", (F.col("plays") / total).alias("share"))
 
 
+def signup_to_first_play(plays: DataFrame, users: DataFrame) -> DataFrame:
+    """Per signup week: accounts, how many played, and the hours from signup to the first play.
+
+    An account is a user id; a repeated id signed up at its earliest
+    ``signup_time``. The first play is the account's earliest clean play, and
+    the delay is counted in whole hours (rounded down). Accounts that never
+    played count in ``accounts`` only; a first play before signup gives a
+    negative delay and is counted in ``played_before_signup``. Both inputs are
+    reduced to one row per user id before the join. Whole hours keep the exact
+    percentile's state to one count per distinct delay, bounded by the length
+    of the history rather than by the number of accounts.
+    """
+    signups = users.groupBy("user_id").agg(F.min("signup_time").alias("signup_time"))
+    first = plays.groupBy("user_id").agg(F.min("listen_time").alias("first_play"))
+    delay = F.floor((wallclock_micros(F.col("first_play")) - wallclock_micros(F.col("signup_time")))
+                    / F.lit(3_600_000_000))
+    hours = F.col("hours")
+    return (signups.join(first, "user_id", "left")
+            .select(week_start(F.to_date("signup_time")).alias("signup_week"), delay.alias("hours"))
+            .groupBy("signup_week").agg(
+                F.count(F.lit(1)).alias("accounts"), F.count(hours).alias("accounts_played"),
+                F.count_if(hours < 0).alias("played_before_signup"),
+                F.percentile(hours, 0.5).alias("median_hours_to_first_play"),
+                F.percentile(hours, 0.9).alias("p90_hours_to_first_play")))
+
+
 def _audience_sql():
     from .sql_views import CLEAN_STREAMS_SQL, ENRICHED_PLAYS_SQL
 
@@ -63,6 +91,17 @@ FROM ({CLEAN_STREAMS_SQL}) p LEFT JOIN users u ON p.user_id = u.user_id GROUP BY
 WITH c AS (SELECT CAST(floor(user_age / 10) * 10 AS BIGINT) AS age_band, track_genre, count(*) AS plays
            FROM ({ENRICHED_PLAYS_SQL}) WHERE user_age IS NOT NULL AND track_genre IS NOT NULL GROUP BY 1, 2)
 SELECT age_band, track_genre, plays, plays / sum(plays) OVER (PARTITION BY age_band) AS share FROM c""",
+        "signup_to_first_play": f"""
+WITH s AS (SELECT user_id, min(signup_time) AS signup_time FROM users GROUP BY 1),
+f AS (SELECT user_id, min(listen_time) AS first_play FROM ({CLEAN_STREAMS_SQL}) GROUP BY 1),
+d AS (SELECT CAST(date_trunc('week', signup_time) AS DATE) AS signup_week,
+             floor((epoch_us(first_play) - epoch_us(s.signup_time)) / 3600000000) AS hours
+      FROM s LEFT JOIN f ON s.user_id = f.user_id)
+SELECT signup_week, count(*) AS accounts, count(hours) AS accounts_played,
+       count(*) FILTER (WHERE hours < 0) AS played_before_signup,
+       quantile_cont(hours, 0.5) AS median_hours_to_first_play,
+       quantile_cont(hours, 0.9) AS p90_hours_to_first_play
+FROM d GROUP BY 1""",
     }
 
 

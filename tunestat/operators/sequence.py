@@ -24,14 +24,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.calendar import wallclock_micros
 from ..workspace import ensure_checkpoint_dir
 
 
-def wallclock_micros(ts):
-    """Microseconds from 1970-01-01 00:00:00 to a wall-clock timestamp, with no zone involved."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
-
-
 SESSION_GAP_US = 30 * 60 * 1_000_000
 
 _SUMMARY_SCHEMA = ("pid int, first_user bigint, first_us bigint, last_user bigint, last_us bigint, "
