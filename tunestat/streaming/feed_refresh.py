@@ -24,13 +24,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, enrich, feed, kpis, loading
 from ..plans.batch import KPI_SCHEMAS, Warehouse, write_by_date
 from ..schemas import PLAY_FEED
+from ..workspace import holds_data, read_dates
 
 HISTORY_COLUMNS = ["user_id", "track_id", "date", "hour"]
 HOURLY_COUNT_COLUMNS = ["date", "hour", "plays", "listeners"]
@@ -45,14 +45,6 @@ def read_feed_stream(spark: SparkSession, folder: str, file_glob: str = "*",
     return reader.parquet(folder)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def hourly_play_counts(events: DataFrame) -> DataFrame:
     """Accepted feed plays and distinct listeners per date and hour."""
     return events.groupBy("date", "hour").agg(
@@ -107,7 +99,7 @@ class FeedRefresh:
         a restart skip this step; a crash before it simply redoes it.
         """
         marker = f"{self.root}/initialized"
-        if _exists(self.spark, marker):
+        if holds_data(self.spark, marker):
             return
         history = cleaning.clean_streams(self.sources["streams"])
         write_by_date(history.select(*HISTORY_COLUMNS), self.history_path)
@@ -128,7 +120,7 @@ class FeedRefresh:
         return kpis.hourly_kpis_from_counts(track_hours, plays)
 
     def _earlier(self, path: str, epoch: int) -> DataFrame | None:
-        if not _exists(self.spark, path):
+        if not holds_data(self.spark, path):
             return None
         return self.spark.read.parquet(path).where(F.col("epoch") < epoch)
 
@@ -148,12 +140,13 @@ class FeedRefresh:
     def _process(self, batch: DataFrame, epoch: int) -> None:
         accepted = feed.accepted_events(batch)
         quarantined = feed.quarantined_events(batch)
-        logged = self._earlier(self.log_path, epoch)
+        # Only log partitions of dates this micro-batch carries can hold its events, and
+        # only those folders are read, so the cost follows those dates, not the history.
+        # The dates are bounded by the calendar span of the feed.
+        carried = [r["date"] for r in accepted.select("date").distinct().collect()]
+        logged = read_dates(self.spark, self.log_path, carried)
         if logged is not None:
-            # Only log partitions of dates this micro-batch carries can hold its events:
-            # the filter on the partition column keeps the read proportional to those dates.
-            carried = [r["date"] for r in accepted.select("date").distinct().collect()]
-            logged = logged.where(F.col("date").isin(carried))
+            logged = logged.where(F.col("epoch") < epoch)
             accepted = accepted.join(logged.select("date", *feed.EVENT_KEY), ["date", *feed.EVENT_KEY], "left_anti")
         held = self._earlier(self.quarantine_path, epoch)
         if held is not None:
@@ -162,17 +155,18 @@ class FeedRefresh:
             .option("partitionOverwriteMode", "dynamic").partitionBy("date", "epoch").parquet(self.log_path))
         (quarantined.withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(self.quarantine_path))
-        if not _exists(self.spark, self.log_path):
+        log = read_dates(self.spark, self.log_path, carried)
+        if log is None:
             return
-        log = self.spark.read.parquet(self.log_path)
-        # The dates a micro-batch touches are bounded by the calendar span of the feed.
         dates = [r["date"] for r in log.where(F.col("epoch") == epoch).select("date").distinct().collect()]
         if not dates:
             return
-        events = log.where(F.col("date").isin(dates) & (F.col("epoch") <= epoch))
+        events = read_dates(self.spark, self.log_path, dates).where(F.col("epoch") <= epoch)
         if self.targets:
-            history = self.spark.read.parquet(self.history_path).where(F.col("date").isin(dates))
-            plays = history.select(*HISTORY_COLUMNS).unionByName(events.select(*HISTORY_COLUMNS))
+            plays = events.select(*HISTORY_COLUMNS)
+            history = read_dates(self.spark, self.history_path, dates)
+            if history is not None:
+                plays = history.select(*HISTORY_COLUMNS).unionByName(plays)
             for kind in self.targets:
                 loading.write_dates(self._kpis(kind, plays), self.warehouse.target(kind))
         if self.hourly_counts:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -34,3 +34,35 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext.checkpoint`` at the shared folder if it is not set yet."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/tunestat/rdd-checkpoints")
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds written rows: an entry not hidden by a leading ``_`` or ``.``.
+
+    One metadata call on the folder itself; nothing below it is listed.
+    """
+    fs, hpath = _hadoop_path(spark, path)
+    if not fs.exists(hpath):
+        return False
+    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(hpath))
+
+
+def read_dates(spark: SparkSession, path: str, dates) -> DataFrame | None:
+    """The rows of the date-partitioned Parquet table at ``path`` for ``dates`` only.
+
+    Only the folders of those dates are listed, so the cost follows the dates
+    asked for rather than the whole history. None when no such date was written.
+    """
+    fs, _ = _hadoop_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    folders = [f"{path}/date={d.isoformat()}" for d in dates if d is not None]
+    present = [f for f in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(f))]
+    if not present:
+        return None
+    return spark.read.option("basePath", path).parquet(*present)
