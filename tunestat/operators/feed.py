@@ -43,18 +43,27 @@ def classify(feed: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
             .withColumn("parsed", parse_iso_wallclock(F.col("listen_time"))))
 
 
-def accepted_events(feed: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
-    """Accepted events in log form: parsed listen_time, its date and hour, track_id as sent."""
-    ok = classify(feed, tokens).where(F.col("parsed").isNotNull())
-    return ok.select(
+def accepted_of(classified: DataFrame) -> DataFrame:
+    """Accepted events in log form from ``classify`` output: parsed time, its date and hour."""
+    return classified.where(F.col("parsed").isNotNull()).select(
         *EVENT_KEY, "arrived_at", "user_id", "track_id", F.col("parsed").alias("listen_time"),
         listen_date(F.col("parsed")).alias("date"), listen_hour(F.col("parsed")).alias("hour"),
     )
 
 
+def quarantined_of(classified: DataFrame) -> DataFrame:
+    """Events of ``classify`` output whose listen_time does not parse, fields exactly as given."""
+    return classified.where(F.col("parsed").isNull()).select(*QUARANTINE_COLUMNS)
+
+
+def accepted_events(feed: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
+    """Accepted events in log form: parsed listen_time, its date and hour, track_id as sent."""
+    return accepted_of(classify(feed, tokens))
+
+
 def quarantined_events(feed: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
     """Complete events whose listen_time does not parse, fields exactly as given."""
-    return classify(feed, tokens).where(F.col("parsed").isNull()).select(*QUARANTINE_COLUMNS)
+    return quarantined_of(classify(feed, tokens))
 
 
 def validate_feed_times(feed: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:

@@ -127,19 +127,19 @@ class FeedRefresh:
     def process(self, batch: DataFrame, epoch: int) -> None:
         """Handle one micro-batch; safe to run again for the same epoch.
 
-        The micro-batch is read several times, so it is persisted for the
-        duration of the call (a lost block is recomputed from the replayable
-        file source).
+        The micro-batch is deduplicated and classified once; that result is
+        read several times, so it is persisted for the duration of the call (a
+        lost block is recomputed from the replayable file source).
         """
-        batch = batch.persist()
+        classified = feed.classify(batch).persist()
         try:
-            self._process(batch, epoch)
+            self._process(classified, epoch)
         finally:
-            batch.unpersist()
+            classified.unpersist()
 
-    def _process(self, batch: DataFrame, epoch: int) -> None:
-        accepted = feed.accepted_events(batch)
-        quarantined = feed.quarantined_events(batch)
+    def _process(self, classified: DataFrame, epoch: int) -> None:
+        accepted = feed.accepted_of(classified)
+        quarantined = feed.quarantined_of(classified)
         # Only log partitions of dates this micro-batch carries can hold its events, and
         # only those folders are read, so the cost follows those dates, not the history.
         # The dates are bounded by the calendar span of the feed.
