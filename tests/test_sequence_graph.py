@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tunestat.operators import cleaning, graph, sequence
+from tunestat.operators.components import connected_components
 from tunestat.sources.tables import read_table
 
 
@@ -85,11 +86,23 @@ def test_pagerank_matches_power_iteration(spark):
 
 
 def test_components_label_with_smallest_member(spark):
-    # Made-up graph: a chain b-c-a, a pair x-y, a self loop on z and a lone node q.
+    # Made-up graph: a chain b-c-a, a pair x-y and a self loop on z, which has no other node to join.
     edges = spark.createDataFrame([("b", "c"), ("c", "a"), ("y", "x"), ("z", "z")], "a string, b string")
-    nodes = spark.createDataFrame([(n,) for n in "abcxyzq"], "node string")
-    got = dict(graph.min_label_components(spark, nodes, edges).collect())
-    assert got == {"a": "a", "b": "a", "c": "a", "x": "x", "y": "x", "z": "z", "q": "q"}
+    got = dict(connected_components(spark, edges).collect())
+    assert got == {"a": "a", "b": "a", "c": "a", "x": "x", "y": "x"}
+
+
+@pytest.mark.parametrize("order", ["rising", "hostile"])
+def test_long_chains_get_one_label(spark, order):
+    # Made-up path of 1,000 nodes; the hostile order is 0, 999, 998, ..., 1.
+    path = list(range(1000)) if order == "rising" else [0, *range(999, 0, -1)]
+    edges = spark.createDataFrame(list(zip(path, path[1:])), "a bigint, b bigint")
+    got = connected_components(spark, edges).collect()
+    assert len(got) == 1000 and {r["component"] for r in got} == {0}
+
+
+def test_components_of_no_edges(spark):
+    assert connected_components(spark, spark.createDataFrame([], "a bigint, b bigint")).count() == 0
 
 
 def test_colisten_components_match_union_find(spark):

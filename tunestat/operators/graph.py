@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..workspace import ensure_checkpoint_dir
+from .components import connected_components
 
 DAMPING = 0.85
 
@@ -53,34 +54,8 @@ def pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping: f
         ranks = new.select("node", "out_w", "score")
         dangling = stats["dangling"] or 0.0
         if stats["change"] <= stop:
-            break
-    return ranks.select("node", "score")
-
-
-def min_label_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, max_iter: int = 200) -> DataFrame:
-    """Connected components: each node labelled with the smallest node of its component.
-
-    nodes: ``node``; edges: ``a, b`` (undirected). Each round takes the
-    smallest label among a node and its neighbours, then jumps each label to
-    its own label (pointer jumping), until no label changes.
-    """
-    ensure_checkpoint_dir(spark)
-    und = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    und = und.where(F.col("a") != F.col("b")).distinct().repartition("a").checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_iter):
-        neighbour = (und.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b")
-                     .groupBy(F.col("a").alias("node")).agg(F.min("nl").alias("nl")))
-        step = (labels.join(neighbour, "node", "left")
-                .select("node", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jumped = (step.join(step.select(F.col("node").alias("label"), F.col("label").alias("jump")), "label", "left")
-                  .select("node", "old", F.least("label", F.coalesce("jump", "label")).alias("label"))
-                  .checkpoint())
-        changed = jumped.where(F.col("label") != F.col("old")).count()
-        labels = jumped.select("node", "label")
-        if changed == 0:
-            break
-    return labels
+            return ranks.select("node", "score")
+    raise RuntimeError(f"PageRank did not converge in {max_iter} iterations")
 
 
 def colisten_edges(plays: DataFrame) -> DataFrame:
@@ -100,5 +75,6 @@ def colisten_edges(plays: DataFrame) -> DataFrame:
 def artist_components(spark: SparkSession, plays: DataFrame) -> DataFrame:
     """Each artist value with the smallest artist of its co-listen component."""
     nodes = plays.where(F.col("artists").isNotNull()).select(F.col("artists").alias("node")).distinct()
-    labels = min_label_components(spark, nodes, colisten_edges(plays))
-    return labels.select(F.col("node").alias("artists"), F.col("label").alias("component"))
+    found = connected_components(spark, colisten_edges(plays))
+    return (nodes.join(found, "node", "left")
+            .select(F.col("node").alias("artists"), F.coalesce("component", "node").alias("component")))
