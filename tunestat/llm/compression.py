@@ -57,6 +57,26 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == wanted, at, -1)
 
 
+class Slots:
+    """Finds keys in a sorted array: by a table of hashed slots, where frequent keys win, else by bisection."""
+
+    def __init__(self, keys: np.ndarray, times: np.ndarray):
+        self.keys, self.shift = keys, np.uint64(64 - (2 * len(keys)).bit_length())
+        order = np.argsort(times, kind="stable")
+        self.rows = np.zeros(1 << 64 - int(self.shift), np.int32)
+        self.rows[self._slot(keys[order])] = order
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """Positions of the wanted keys, -1 where absent."""
+        at = self.rows[self._slot(wanted)]
+        other = np.flatnonzero(self.keys[at] != wanted)
+        at[other] = _find(self.keys, wanted[other])
+        return at
+
+
 class ContextTrie:
     """Counts of symbols after contexts of each length, from those of the longest."""
 
@@ -68,7 +88,7 @@ class ContextTrie:
             grams, member = np.unique(codes & mask, return_inverse=True)
             times = np.bincount(member, weights=counts, minlength=len(grams))
             contexts, owner = np.unique(grams >> np.uint64(8), return_inverse=True)
-            level = {"grams": grams, "times": times.astype(np.float32), "owner": owner.astype(np.int32),
+            level = {"grams": grams, "slots": Slots(grams, times), "times": times.astype(np.float32), "owner": owner.astype(np.int32),
                      "contexts": contexts, "total": np.bincount(owner, weights=times),
                      "kinds": np.bincount(owner).astype(np.float64), "ruled_out": np.zeros(len(contexts))}
             if below is not None and len(grams):
@@ -83,7 +103,7 @@ class ContextTrie:
         todo, less, fewer = np.arange(len(codes)), np.zeros(len(codes)), np.zeros(len(codes))
         for length in range(self.order if len(self.levels[0]["grams"]) else -1, -1, -1):
             level, grams = self.levels[length], codes[todo] & np.uint64((1 << 8 * (length + 1)) - 1)
-            gram = _find(level["grams"], grams)
+            gram = level["slots"].find(grams)
             context = level["owner"][gram]
             lost = np.flatnonzero(gram < 0)
             context[lost] = _find(level["contexts"], grams[lost] >> np.uint64(8))
