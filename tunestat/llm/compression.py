@@ -38,13 +38,13 @@ def text_codes(texts: list[bytes], order: int) -> np.ndarray:
     return codes[inside]
 
 
-def grouped(texts: list[bytes]):
-    """Lists of texts of about a megabyte together."""
+def grouped(texts: list[bytes], least: int = CHUNK):
+    """Lists of texts of about ``least`` bytes together."""
     part, size = [], 0
     for text in texts:
         part.append(text)
         size += len(text)
-        if size >= CHUNK:
+        if size >= least:
             yield part
             part, size = [], 0
     if part:
@@ -143,7 +143,7 @@ def learn_trie(texts: DataFrame, order: int = 5, max_grams: int = 4_000_000) ->
     """
     def counted(batches):
         for batch in batches:
-            for part in grouped([_bytes(t) for t in batch.column(0)]):
+            for part in grouped([_bytes(t) for t in batch.column(0)], 4 * CHUNK):
                 codes, times = np.unique(text_codes(part, order), return_counts=True)
                 yield pa.record_batch([pa.array(codes.view(np.int64)), pa.array(times)], names=["gram", "times"])
 
@@ -188,44 +188,41 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: Column, id_col:
     words = word_counts(texts).checkpoint()
     total, distinct = words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count(F.lit(1))).first()
     frequent = words.orderBy(F.desc("times"), "word").limit(frequent_words).toArrow()
-    known = spark.sparkContext.broadcast(dict(zip(frequent["word"].to_pylist(), frequent["times"].to_pylist())))
+    logs = np.log10(frequent["times"].to_numpy() + 0.5).tolist()
+    known = spark.sparkContext.broadcast(dict(zip(frequent["word"].to_pylist(), logs)))
     share = np.log10(total + 0.5 * (distinct + 1))
 
     def scored(batches):
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary(), pa.int64()]
         for batch in batches:
-            rows = []
             whole = [_bytes(t) for t in batch.column(2)]
-            for place, key, text, score in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), whole,
-                                               trie.value.scores(whole)):
-                tokens = Counter(text.split())
-                tokens[END_WORD] = 1
-                size, found, base, rare = sum(tokens.values()), 0, 0.0, []
-                for word, times in tokens.items():
-                    count = known.value.get(word)
-                    if count:
-                        found += times
-                        base += times * np.log10(count + 0.5)
-                    else:
-                        rare.append((place, None, None, None, None, None, word, times))
-                rows.append((place, key, size, found, base - size * share, score, None, None))
-                rows += rare
-                if len(rows) > 50_000:
-                    yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
-                    rows = []
-            if rows:
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
-
-    names = ["place", "id", "n_tokens", "found", "base", "score", "word", "times"]
+            sizes, found, base, places, rare = [], [], [], [], []
+            for place, text in zip(batch.column(0).to_pylist(), whole):
+                tokens = [*text.split(), END_WORD]
+                values = list(map(known.value.get, tokens))
+                missing = values.count(None)
+                if missing:
+                    rare += [word for word, value in zip(tokens, values) if value is None]
+                    places += [place] * missing
+                sizes.append(len(tokens))
+                found.append(len(tokens) - missing)
+                base.append(sum(filter(None, values)) - len(tokens) * share)
+            yield table(batch.column(0), batch.column(1), sizes, found, base, trie.value.scores(whole), None)
+            yield table(places, None, None, None, None, None, rare)
+
+    def table(*columns):
+        size = len(columns[0])
+        return pa.record_batch([pa.nulls(size, k) if c is None else pa.array(c, k) for c, k in zip(columns, kinds)],
+                               names=names)
+
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary()]
+    names = ["place", "id", "n_tokens", "found", "base", "score", "word"]
     parts = (docs.select(F.monotonically_increasing_id().alias("place"), F.col(id_col).cast("long").alias("id"),
                          F.col(text_col).cast("string").alias("text"))
              .mapInArrow(scored, "place long, id long, n_tokens long, found long, base double, score double, "
-                                 "word binary, times long").checkpoint())
-    rare = (parts.where("word is not null").select("place", "word", "times")
-            .join(words.select("word", F.col("times").alias("count")), "word", "left")
-            .select("place", F.when(F.col("count") > 0, F.col("times")).otherwise(0).alias("found"),
-                    (F.col("times") * F.log10(F.coalesce("count", F.lit(0)) + 0.5)).alias("base"))
-            .groupBy("place").agg(F.sum("found").alias("more"), F.sum("base").alias("rest")))
+                                 "word binary").checkpoint())
+    rare = (parts.where("word is not null").select("place", "word").join(words, "word", "left")
+            .groupBy("place").agg(F.count("times").alias("more"),
+                                  F.sum(F.log10(F.coalesce("times", F.lit(0)) + 0.5)).alias("rest")))
     return (parts.where("word is null").join(rare, "place", "left")
             .select("id", "n_tokens", (F.col("found") + F.coalesce("more", F.lit(0))).alias("n_known"),
                     F.lit(total).cast("long").alias("train_tokens"),
