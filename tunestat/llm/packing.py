@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import heapq
 import re
+import struct
 from itertools import count
 
 import numpy as np
@@ -29,22 +30,35 @@ SEPARATORS = "\x1c\x1d\x1e\x1f"
 PACKED = ("doc_id long, start long, tokens binary, doc_tokens long, sequence_id long, offset long")
 
 
+def text_runs(text: str) -> list[str]:
+    """The text in parts whose tokens together are the text's tokens: words with the white space before them."""
+    if " ".join(text.split()) == text.replace("\n", " ") and "\0" not in text:  # single blanks and line feeds only
+        return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+    return [text] if any(c in text for c in SEPARATORS) else RUNS.findall(text)
+
+
 class TokenBytes:
-    """Token ids of texts as little-endian 32-bit integers, remembering the runs seen so far."""
+    """Token ids of texts as little-endian 32-bit integers, remembering the runs seen lately."""
 
-    def __init__(self, path: str, remembered: int = 300_000):
-        self.tokenizer, self.known, self.remembered = load_tokenizer(path), {}, remembered
+    def __init__(self, path: str, remembered: int = 250_000):
+        self.tokenizer, self.remembered = load_tokenizer(path), remembered
+        self.known: dict[str, bytes] = {}
+        self.past: dict[str, bytes] = {}
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        split = [[t] if any(c in t for c in SEPARATORS) else RUNS.findall(t) for t in texts]
+        runs = list(map(text_runs, texts))
         if len(self.known) > self.remembered:
-            self.known = {}
-        new = list({run for runs in split for run in runs if run not in self.known})
+            self.past, self.known = self.known, {}
+        new = set().union(*runs).difference(self.known)
+        again = new.intersection(self.past)
+        self.known.update((run, self.past[run]) for run in again)
+        new = list(new - again)
         self.known.update(zip(new, self._encode(new)))
-        return [b"".join(map(self.known.__getitem__, runs)) for runs in split]
+        return [b"".join(map(self.known.__getitem__, own)) for own in runs]
 
 
 def difference(sizes: list[int], windows: int) -> list[list[int]]:
