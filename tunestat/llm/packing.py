@@ -40,7 +40,7 @@ def text_runs(text: str) -> list[str]:
 class TokenBytes:
     """Token ids of texts as little-endian 32-bit integers, remembering the runs seen lately."""
 
-    def __init__(self, path: str, remembered: int = 250_000):
+    def __init__(self, path: str, remembered: int = 400_000):
         self.tokenizer, self.remembered = load_tokenizer(path), remembered
         self.known: dict[str, bytes] = {}
         self.past: dict[str, bytes] = {}
@@ -90,6 +90,21 @@ def partition_pool(sizes: list[int], capacity: int) -> list[list[int]]:
         windows += 1
 
 
+def text_groups(batches, size: int = 4 << 20):
+    """Ids and texts of the rows, about ``size`` characters at a time."""
+    keys, texts, total = [], [], 0
+    for batch in batches:
+        for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            keys.append(key)
+            texts.append(text.as_py() or "")
+            total += len(texts[-1])
+            if total >= size:
+                yield keys, texts
+                keys, texts, total = [], [], 0
+    if keys:
+        yield keys, texts
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
                    capacity: int = 1024, piece_tokens: int = 128, end_id: int = 0, pool_pieces: int = 1024) -> DataFrame:
     """Pieces of tokenized documents with their place in sequences of at most ``capacity`` tokens.
@@ -123,22 +138,20 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
             pool.clear()
             return table(rows)
 
-        for batch in batches:
-            for low in range(0, len(batch), 256):
-                part = batch.slice(low, 256)
-                full = []
-                for key, tokens in zip(part.column(0).to_pylist(), encode([t or "" for t in part.column(1).to_pylist()])):
-                    tokens += ending
-                    total, start = len(tokens) // 4, 0
-                    while total - start >= capacity:
-                        full.append((key, start, tokens[4 * start:4 * (start + capacity)], total, next(number), 0))
-                        start += capacity
-                    for at in range(start, total, piece_tokens):
-                        pool.append((key, at, tokens[4 * at:4 * (at + piece_tokens)], total))
-                if full:
-                    yield table(full)
+        for keys, texts in text_groups(batches):
+            full = []
+            for key, tokens in zip(keys, encode(texts)):
+                tokens += ending
+                total, start = len(tokens) // 4, 0
+                while total - start >= capacity:
+                    full.append((key, start, tokens[4 * start:4 * (start + capacity)], total, next(number), 0))
+                    start += capacity
+                for at in range(start, total, piece_tokens):
+                    pool.append((key, at, tokens[4 * at:4 * (at + piece_tokens)], total))
                 if len(pool) >= pool_pieces:
                     yield settle()
+            if full:
+                yield table(full)
         if pool:
             yield settle()
 
