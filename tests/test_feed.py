@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tunestat import jobs
 from tunestat.operators import feed
 from tunestat.sources.tables import read_sources, read_table
 from tunestat.streaming.feed_refresh import FeedRefresh, read_feed_stream
@@ -106,13 +107,13 @@ def test_streaming_refresh_any_split_and_restart_equals_batch(spark, data_dir, s
     for i in range(3):
         _deliver(inbox, f"feed-{i:03d}.parquet", pieces[i], 1_700_000_000 + i)
     state = os.path.join(scratch, "state")
-    _refresh(spark, root, state).run(read_feed_stream(spark, inbox, "*.parquet", max_files_per_trigger=1))
+    _refresh(spark, root, state).run(read_feed_stream(spark, inbox, max_files_per_trigger=1))
     # After the stop, the rest arrives, plus a redelivery of the first piece.
     for i in range(3, 5):
         _deliver(inbox, f"feed-{i:03d}.parquet", pieces[i], 1_700_000_000 + i)
     _deliver(inbox, "feed-redelivered.parquet", pieces[0], 1_700_000_010)
     refresh = _refresh(spark, root, state)
-    refresh.run(read_feed_stream(spark, inbox, "*.parquet", max_files_per_trigger=2))
+    refresh.run(read_feed_stream(spark, inbox, max_files_per_trigger=2))
 
     assert_same_rows(refresh.read_target("daily").toPandas(), duck(root, feed.STREAMING_DAILY_KPIS_SQL))
     assert_same_rows(refresh.read_target("hourly").toPandas(), duck(root, feed.STREAMING_HOURLY_KPIS_SQL))
@@ -131,3 +132,28 @@ def test_replaying_an_epoch_overwrites_its_own_rows(spark, data_dir, scratch):
     refresh.process(batch, 1)
     assert_same_rows(refresh.read_log().toPandas(), duck(root, feed.FEED_EVENT_LOG_SQL))
     assert_same_rows(refresh.read_target("daily").toPandas(), duck(root, feed.STREAMING_DAILY_KPIS_SQL))
+
+
+def _root_with_feed(scratch, data_dir, name):
+    """The small tables under a new root, without the feed."""
+    root = os.path.join(scratch, name)
+    os.makedirs(root)
+    for table in ("tracks", "users", "streams", "wh_daily_kpis"):
+        os.symlink(f"{data_dir}/sf0.001/{table}.parquet", f"{root}/{table}.parquet")
+    return root
+
+
+def test_feed_as_part_files_gives_the_same_tables(spark, scratch, data_dir):
+    parts = _root_with_feed(scratch, data_dir, "parts")
+    spark.read.parquet(f"{data_dir}/sf0.001/play_feed.parquet").repartition(3).write.parquet(f"{parts}/play_feed.parquet")
+    for job in (jobs.feed_event_log, jobs.quarantine_feed_rows, jobs.streaming_daily_kpis):
+        one, several = job(spark, f"{data_dir}/sf0.001"), job(spark, parts)
+        assert several.count() == one.count() > 0
+        assert one.exceptAll(several).count() == 0
+
+
+def test_empty_feed_gives_empty_tables(spark, scratch, data_dir):
+    root = _root_with_feed(scratch, data_dir, "empty")
+    spark.read.parquet(f"{data_dir}/sf0.001/play_feed.parquet").where("false").write.parquet(f"{root}/play_feed.parquet")
+    for job in (jobs.feed_event_log, jobs.quarantine_feed_rows):
+        assert job(spark, root).count() == 0

@@ -266,14 +266,14 @@ def feed_lateness_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, root: str, label: str, kinds=(), hourly_counts: bool = False):
-    from .sources.tables import read_table
+    from .sources.tables import read_table, table_path
     from .streaming.feed_refresh import FeedRefresh, read_feed_stream
 
     refresh = FeedRefresh(
         spark, workspace.new_run_dir(spark, label), _prepared(spark, root),
         {kind: read_table(spark, root, f"wh_{kind}_kpis") for kind in kinds}, hourly_counts,
     )
-    refresh.run(read_feed_stream(spark, root, "play_feed.parquet"))
+    refresh.run(read_feed_stream(spark, table_path(root, "play_feed")))
     return refresh
 
 

@@ -65,7 +65,7 @@ def replace_dates_from_staging(spark: SparkSession, url: str, target: str, stagi
     names = ", ".join(columns)
     _run_transaction(spark, url, properties, [
         f"DELETE FROM {target} WHERE date IN (SELECT DISTINCT date FROM {staging})",
-        f"INSERT INTO {target} ({names}) SELECT {names} FROM {staging}",
+        f"INSERT INTO {target} ({names}) SELECT DISTINCT {names} FROM {staging}",
         f"DELETE FROM {staging}",
     ])
 

@@ -36,13 +36,16 @@ HISTORY_COLUMNS = ["user_id", "track_id", "date", "hour"]
 HOURLY_COUNT_COLUMNS = ["date", "hour", "plays", "listeners"]
 
 
-def read_feed_stream(spark: SparkSession, folder: str, file_glob: str = "*",
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed as a stream of Parquet files arriving in ``folder`` (matching ``file_glob``)."""
-    reader = spark.readStream.schema(PLAY_FEED).option("pathGlobFilter", file_glob)
+def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The feed as a stream of Parquet files: one file, or all that arrive in a folder.
+
+    A plain streaming path must be a folder; a pattern of just its name matches either.
+    """
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    reader = spark.readStream.schema(PLAY_FEED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{parent}/{{{name}}}")
 
 
 def hourly_play_counts(events: DataFrame) -> DataFrame:
@@ -181,10 +184,17 @@ class FeedRefresh:
         query.awaitTermination()
 
     def read_log(self) -> DataFrame:
-        return self.spark.read.parquet(self.log_path).select(*feed.LOG_COLUMNS)
+        return self._read_events(self.log_path, feed.accepted_events)
 
     def read_quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine_path).select(*feed.QUARANTINE_COLUMNS)
+        return self._read_events(self.quarantine_path, feed.quarantined_events)
+
+    def _read_events(self, path: str, form) -> DataFrame:
+        """The written events at ``path``; none, with the columns of ``form``, if nothing was written."""
+        nothing = form(self.spark.createDataFrame([], PLAY_FEED))
+        if not holds_data(self.spark, path):
+            return nothing
+        return self.spark.read.parquet(path).select(*nothing.columns)
 
     def read_target(self, kind: str) -> DataFrame:
         return self.warehouse.read_target(kind)
