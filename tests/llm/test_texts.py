@@ -153,8 +153,19 @@ def test_language_model_scores_match_plain_counting(spark, texts):
     assert math.isclose(untrained["score"], -2 * math.log10(256)) and untrained["n_known"] == 0
 
 
-def test_contexts_get_shorter_until_they_fit(spark, texts):
-    assert compression.learn_trie(texts.select("text"), 5, max_grams=60).order < 5
+def test_scores_do_not_depend_on_how_much_of_the_trie_fits(spark, texts):
+    docs = texts.select("doc_id", "text").unionByName(
+        spark.createDataFrame([(50 + i, f"The cat sat on {'mat' * (i % 7)} {i * i}") for i in range(40)],
+                              "doc_id bigint, text string"))
+    training = F.col("doc_id") % 3 != 1
+    trie, longer = compression.learn_trie(compression.gram_counts(docs.where(training).select("text")), 5, max_grams=60)
+    assert trie.order < 5 and len(longer) == 5 - trie.order
+    want = sorted((r["id"], r["score"]) for r in compression.score_texts(spark, docs, training).collect())
+    for fitting in (60, 1):
+        got = sorted((r["id"], r["score"]) for r in
+                     compression.score_texts(spark, docs, training, max_grams=fitting).collect())
+        assert [i for i, _ in got] == [i for i, _ in want]
+        assert all(math.isclose(a, b, rel_tol=1e-9) for (_, a), (_, b) in zip(got, want))
 
 
 def test_chat_round_trip_and_layouts():
