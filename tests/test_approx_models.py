@@ -4,11 +4,12 @@ import datetime as dt
 import math
 import os
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
 from tunestat import jobs
-from tunestat.operators import approx, cleaning, models
+from tunestat.operators import approx, cleaning, models, products
 from tunestat.sources.tables import read_table
 
 
@@ -139,3 +140,35 @@ def test_recommendations_follow_listening_clusters(spark):
         assert (r.user_id, r.track_id) not in played
     assert recs.groupby("user_id").place.apply(lambda s: sorted(s) == list(range(1, len(s) + 1))).all()
     assert pd.Series(recs.place).max() <= 3
+
+
+def test_best_unseen_items_match_scoring_all_pairs(spark):
+    rng = np.random.default_rng(3)
+    items = rng.exponential(size=(90, 4)).astype("float32") * rng.exponential(size=(90, 1)).astype("float32")
+    items[40:50] = items[0]
+    users = rng.exponential(size=(30, 4)).astype("float32")
+    users[5] = 0
+    seen = {(u, i) for u in range(30) for i in range(90) if (u * 7 + i) % 5 == 0 or u == 1 and i != 60 or u == 2}
+    want = []
+    for u in range(30):
+        scores = (users[u].astype(float) * items.astype(float)).sum(axis=1)
+        left = sorted((-scores[i], i) for i in range(90) if (u, i) not in seen)[:4]
+        want += [(u, place, i, -score) for place, (score, i) in enumerate(left, 1)]
+    frames = (spark.createDataFrame([(u, v.tolist()) for u, v in enumerate(users)], "uid int, uf array<float>"),
+              spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(items)], "iid int, tf array<float>"),
+              spark.createDataFrame(sorted(seen), "uid int, iid int"))
+    models.ensure_checkpoint_dir(spark)
+    for block_items in (1000, 20):
+        got = sorted(tuple(r) for r in products.best_unseen(spark, *frames, k=4, block_items=block_items).collect())
+        assert [r[:3] for r in got] == [r[:3] for r in want]
+        assert np.allclose([r[3] for r in got], [r[3] for r in want])
+
+
+def test_every_track_can_be_recommended(spark):
+    # Made-up plays: listener 0 has played the 60 most-played tracks, only others are left for them.
+    tracks = spark.createDataFrame([(f"t{i:02}", "rock") for i in range(64)], "track_id string, track_genre string")
+    rows = [(u, f"t{i:02}") for u in range(12) for i in range(60) if u == 0 or (u + i) % 3]
+    rows += [(u, f"t{i}") for u in (1, 2) for i in range(60, 64)]
+    plays = spark.createDataFrame(rows, "user_id bigint, track_id string")
+    recs = models.recommend_tracks(spark, plays, tracks, k=3, max_iter=3).where("user_id = 0").collect()
+    assert len(recs) == 3 and {r["track_id"] for r in recs} <= {"t60", "t61", "t62", "t63"}

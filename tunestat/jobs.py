@@ -603,7 +603,7 @@ def artist_colisten_components(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listener_genre_affinity_model(spark: SparkSession, root: str) -> DataFrame:
-    """Implicit-feedback ALS over play counts; top-10 unplayed tracks per listener from their top genres."""
+    """Implicit-feedback ALS over play counts; the top 10 of all unplayed tracks per listener."""
     from .operators import models
 
     c = clean_plays(spark, root)
