@@ -27,10 +27,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicate_groups(docs, shingle_words=4, max_bits=4)
-    firsts = groups.where(F.col("id") == F.col("component_id")).select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(firsts, "doc_id", "left_semi")
+    """Keep the first row of each group of near duplicates.
+
+    Rows are told apart by a number that is written with them, because ids may
+    be null or repeated.
+    """
+    folder = new_run_dir(spark, "numbered-documents")
+    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    groups = simhash.near_duplicate_groups(numbered, "row_number", shingle_words=4, max_bits=4)
+    firsts = groups.where(F.col("id") == F.col("component_id")).select(F.col("id").alias("row_number"))
+    return numbered.join(firsts, "row_number", "left_semi").drop("row_number")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tunestat.llm import neighbours, sharding, simhash
 
 DOCS = "doc_id bigint, text string, id string, fingerprint string, component string"
@@ -123,3 +124,13 @@ def test_written_shards_keep_all_rows(spark, scratch):
     sharding.write_shards(sharding.hilbert_shards(spark, rows, cells, ["doc_id"], 4), f"{scratch}/shards")
     back = spark.read.parquet(f"{scratch}/shards")
     assert back.count() == 100 and back.select("_shard").distinct().count() == 4
+
+
+def test_dropping_near_duplicates_with_null_and_repeated_ids(spark):
+    cats, rain, trains = ("cats sleep on warm roofs all day", "rain fell over the northern hills again",
+                          "late trains wait outside the old station")
+    rows = [(None, cats), (None, rain), (None, rain), (7, trains), (7, trains), (7, "seven small boats left the harbour early")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect()), key=str) == sorted(set(rows), key=str)
