@@ -11,8 +11,6 @@ partitioned again with one more window.
 from __future__ import annotations
 
 import heapq
-import re
-import struct
 from itertools import count
 
 import numpy as np
@@ -21,46 +19,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tokens import load_tokenizer
+from .tokens import load_encoder
 
-#: White space, then visible characters. No token spans the border of two such runs.
-RUNS = re.compile(r"\s*\S+|\s+")
-#: Characters that split runs above but are no white space to a tokenizer.
-SEPARATORS = "\x1c\x1d\x1e\x1f"
 PACKED = ("doc_id long, start long, tokens binary, doc_tokens long, sequence_id long, offset long")
 
 
-def text_runs(text: str) -> list[str]:
-    """The text in parts whose tokens together are the text's tokens: words with the white space before them."""
-    if " ".join(text.split()) == text.replace("\n", " ") and "\0" not in text:  # single blanks and line feeds only
-        return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
-    return [text] if any(c in text for c in SEPARATORS) else RUNS.findall(text)
-
-
-class TokenBytes:
-    """Token ids of texts as little-endian 32-bit integers, remembering the runs seen lately."""
-
-    def __init__(self, path: str, remembered: int = 400_000):
-        self.tokenizer, self.remembered = load_tokenizer(path), remembered
-        self.known: dict[str, bytes] = {}
-        self.past: dict[str, bytes] = {}
-
-    def _encode(self, pieces: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        runs = list(map(text_runs, texts))
-        if len(self.known) > self.remembered:
-            self.past, self.known = self.known, {}
-        new = set().union(*runs).difference(self.known)
-        again = new.intersection(self.past)
-        self.known.update((run, self.past[run]) for run in again)
-        new = list(new - again)
-        self.known.update(zip(new, self._encode(new)))
-        return [b"".join(map(self.known.__getitem__, own)) for own in runs]
-
-
 def difference(sizes: list[int], windows: int) -> list[list[int]]:
     """Deal the items into at most ``windows`` groups of nearly equal size; returns their positions.
 
@@ -118,7 +81,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     """
 
     def packed(batches):
-        encode, ending = TokenBytes(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        encoder, ending = load_encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
         number = count(TaskContext.get().partitionId() << 36)
         pool: list[tuple] = []
 
@@ -140,8 +103,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
 
         for keys, texts in text_groups(batches):
             full = []
-            for key, tokens in zip(keys, encode(texts)):
-                tokens += ending
+            for key, ids in zip(keys, encoder.ids(texts)):
+                tokens = ids.astype("<u4", copy=False).tobytes() + ending
                 total, start = len(tokens) // 4, 0
                 while total - start >= capacity:
                     full.append((key, start, tokens[4 * start:4 * (start + capacity)], total, next(number), 0))

@@ -1,7 +1,8 @@
-"""Token counts of whole texts with a public tokenizer file."""
+"""Token ids and token counts of whole texts with a public tokenizer file."""
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from functools import lru_cache
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 #: A text may be cut after a visible character that a blank or line feed follows: no token spans that place.
 SAFE_END = re.compile(r"\S(?=[ \n])")
 BATCH_BYTES = 1 << 20
+#: How byte-level tokenizers split a text before they merge bytes, unless their file says otherwise.
+BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def tokenizer_path(name: str) -> str:
@@ -33,6 +36,62 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
+def shown_bytes() -> dict[str, int]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if visible, else from 256 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = sorted(set(range(256)).difference(visible))
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
+def rank_encoding(settings: dict):
+    """The same vocabulary as merge ranks, which encode several times faster; None where ranks cannot express it.
+
+    They can for byte-level BPE without normalizer and options, when merges
+    are numbered in the order in which they apply.
+    """
+    model, split = settings["model"], settings["pre_tokenizer"] or {}
+    options = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    if (model["type"] != "BPE" or any(model.get(o) for o in options) or settings["normalizer"]
+            or split.get("type") != "ByteLevel" or split["add_prefix_space"] or not split.get("use_regex", True)):
+        return None
+    byte, ids = shown_bytes(), model["vocab"]
+    merged = [ids["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if merged != sorted(set(merged)) or len(merged) + 256 != len(ids):
+        return None
+    import tiktoken
+
+    ranks = {bytes(byte[c] for c in token): i for token, i in ids.items()}
+    return tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
+class Encoder:
+    """Token ids of texts exactly as the tokenizer gives them, without the special tokens it can add.
+
+    Texts that hold the string of a special token, and all texts if the
+    vocabulary has no form as ranks, go through the tokenizer itself.
+    """
+
+    def __init__(self, path: str):
+        self.tokenizer = load_tokenizer(path)
+        settings = json.loads(self.tokenizer.to_str())
+        self.ranks = rank_encoding(settings)
+        self.special = [token["content"] for token in settings["added_tokens"]]
+
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text, as unsigned 32-bit integers."""
+        plain = [self.ranks is not None and not any(s in text for s in self.special) for text in texts]
+        rest = iter(self.tokenizer.encode_batch_fast([t for t, p in zip(texts, plain) if not p],
+                                                     add_special_tokens=False))
+        return [self.ranks.encode_to_numpy(text, disallowed_special=()) if p else np.array(next(rest).ids, np.uint32)
+                for text, p in zip(texts, plain)]
+
+
+@lru_cache(maxsize=4)
+def load_encoder(path: str) -> Encoder:
+    """One encoder for each worker process."""
+    return Encoder(path)
+
+
 def safe_pieces(text: str, size: int) -> list[str]:
     """The text in pieces of about ``size`` characters whose tokens together are the text's tokens."""
     pieces, start = [], 0
@@ -43,19 +102,18 @@ def safe_pieces(text: str, size: int) -> list[str]:
 
 
 def count_tokens(texts: list[str | None], path: str, piece_chars: int = 16_384) -> np.ndarray:
-    """Tokens of each text, encoded in batches of about a megabyte."""
-    tokenizer, counts = load_tokenizer(path), np.zeros(len(texts), np.int64)
+    """Tokens of each text, encoded in batches of about a megabyte of UTF-8."""
+    encoder, counts = load_encoder(path), np.zeros(len(texts), np.int64)
     batch: list[tuple[int, str]] = []
     size = 0
 
     def encode():
-        found = tokenizer.encode_batch_fast([piece for _, piece in batch], add_special_tokens=False)
-        np.add.at(counts, [row for row, _ in batch], [len(e) for e in found])
+        np.add.at(counts, [row for row, _ in batch], [len(ids) for ids in encoder.ids([p for _, p in batch])])
 
     for row, text in enumerate(texts):
         for piece in safe_pieces(text or "", piece_chars):
             batch.append((row, piece))
-            size += len(piece)
+            size += len(piece.encode())
             if size >= BATCH_BYTES:
                 encode()
                 batch, size = [], 0
