@@ -98,6 +98,23 @@ def test_token_counts_equal_the_tokenizer(texts):
     assert "".join(tokens.safe_pieces(ODD[9], 100)) == ODD[9]
 
 
+def test_token_ids_equal_the_tokenizer_for_any_characters():
+    path = tokens.tokenizer_path("byte_bpe_50k.json")
+    plain, rng = tokens.load_tokenizer(path), random.Random(6)
+    kinds = [" ", "\n", "  ", "'s", "'ll", "a", "Ab", "12", "...", "\u00a0", "\u0301", "\u4e2d", "\U0001f600", "\x1c", "\u2028", "\u0660",
+             "<|endoftext|>", "\x85", "\u200b"]
+    texts = ["".join(rng.choices([*kinds, chr(rng.randrange(32, 0xD800))], k=rng.randint(0, 40))) for _ in range(3000)]
+    got = [ids.tolist() for ids in tokens.load_encoder(path).ids(texts)]
+    assert got == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_other_vocabularies_go_through_their_tokenizer():
+    path = tokens.tokenizer_path("word_bpe_49k.json")
+    encoder = tokens.load_encoder(path)
+    assert encoder.ranks is None
+    assert encoder.ids(["Hello  there"])[0].tolist() == encoder.tokenizer.encode("Hello  there", add_special_tokens=False).ids
+
+
 def test_packing_round_trip(spark, data_dir, texts):
     path = tokens.tokenizer_path("byte_bpe_50k.json")
     docs = read_table(spark, f"{data_dir}/sf0.001", "documents").select("doc_id", "text")

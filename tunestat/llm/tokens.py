@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 SAFE_END = re.compile(r"\S(?=[ \n])")
 BATCH_BYTES = 1 << 20
 #: How byte-level tokenizers split a text before they merge bytes, unless their file says otherwise.
+#: The last two parts are for blanks before a word and at the end.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same where no two blanks follow each other; without a look ahead it is faster.
+SINGLE_BLANK_SPLIT = BYTE_LEVEL_SPLIT.replace(r"\s+(?!\S)|\s+", r"\s")
+MORE_BLANKS = re.compile(r"\s\s")
 
 
 def tokenizer_path(name: str) -> str:
@@ -43,8 +47,8 @@ def shown_bytes() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def rank_encoding(settings: dict):
-    """The same vocabulary as merge ranks, which encode several times faster; None where ranks cannot express it.
+def merge_ranks(settings: dict) -> dict[bytes, int] | None:
+    """A vocabulary as merge ranks, which encode several times faster; None where ranks cannot express it.
 
     They can for byte-level BPE without normalizer and options, when merges
     are numbered in the order in which they apply.
@@ -58,10 +62,7 @@ def rank_encoding(settings: dict):
     merged = [ids["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
     if merged != sorted(set(merged)) or len(merged) + 256 != len(ids):
         return None
-    import tiktoken
-
-    ranks = {bytes(byte[c] for c in token): i for token, i in ids.items()}
-    return tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return {bytes(byte[c] for c in token): i for token, i in ids.items()}
 
 
 class Encoder:
@@ -74,16 +75,26 @@ class Encoder:
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
         settings = json.loads(self.tokenizer.to_str())
-        self.ranks = rank_encoding(settings)
         self.special = [token["content"] for token in settings["added_tokens"]]
+        self.ranks = merge_ranks(settings)
+        if self.ranks:
+            from tiktoken import Encoding
+
+            self.any_blanks, self.single_blanks = (
+                Encoding("ranks", pat_str=split, mergeable_ranks=self.ranks, special_tokens={})
+                for split in (BYTE_LEVEL_SPLIT, SINGLE_BLANK_SPLIT))
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as unsigned 32-bit integers."""
-        plain = [self.ranks is not None and not any(s in text for s in self.special) for text in texts]
+        plain = [bool(self.ranks) and not any(s in text for s in self.special) for text in texts]
         rest = iter(self.tokenizer.encode_batch_fast([t for t, p in zip(texts, plain) if not p],
                                                      add_special_tokens=False))
-        return [self.ranks.encode_to_numpy(text, disallowed_special=()) if p else np.array(next(rest).ids, np.uint32)
-                for text, p in zip(texts, plain)]
+
+        def ranked(text: str) -> np.ndarray:
+            encoding = self.any_blanks if MORE_BLANKS.search(text) else self.single_blanks
+            return encoding.encode_to_numpy(text, disallowed_special=())
+
+        return [ranked(text) if p else np.array(next(rest).ids, np.uint32) for text, p in zip(texts, plain)]
 
 
 @lru_cache(maxsize=4)
