@@ -10,15 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestat.llm import jobs, language, packing, simhash, tokens, toxicity
+from tunestat.llm import decontamination, jobs, language, packing, simhash, tokens, toxicity
 from tunestat.sources.tables import read_table
 from tunestat.workspace import new_run_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: null texts and texts without letters."""
-    found = language.detected_language(F.col("text"), jobs.language_profiles(spark, sf_dir))
-    return docs.where(found["lang"] != language.UNDETERMINED)
+    """Drop documents without a language: null texts and texts without letters.
+
+    If no document names its language, there is nothing to judge by and all stay.
+    """
+    profiles = jobs.language_profiles(spark, sf_dir)
+    if not profiles.names:
+        return docs
+    return docs.where(language.detected_language(F.col("text"), profiles)["lang"] != language.UNDETERMINED)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,20 +35,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the first row of each group of near duplicates.
 
     Rows are told apart by a number that is written with them, because ids may
-    be null or repeated.
+    be null or repeated. Each row is one struct there, so that its column names
+    cannot clash.
     """
     folder = new_run_dir(spark, "numbered-documents")
-    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(folder)
+    docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")).write.parquet(folder)
     numbered = spark.read.parquet(folder)
-    groups = simhash.near_duplicate_groups(numbered, "row_number", shingle_words=4, max_bits=4)
-    firsts = groups.where(F.col("id") == F.col("component_id")).select(F.col("id").alias("row_number"))
-    return numbered.join(firsts, "row_number", "left_semi").drop("row_number")
+    groups = simhash.near_duplicate_groups(numbered.select("number", "row.text"), "number", shingle_words=4, max_bits=4)
+    firsts = groups.where(F.col("id") == F.col("component_id")).select(F.col("id").alias("number"))
+    return numbered.join(firsts, "number", "left_semi").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in test passages."""
-    found = jobs.benchmark_overlap(spark, docs, sf_dir).where("contaminated").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti")
+    share = decontamination.benchmark_share(spark, F.col("text"), read_table(spark, sf_dir, "benchmark"))
+    return docs.where(~jobs.is_contaminated(share["n_hit"], share["n_words"]))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: 0-9, small letters and all bytes above ASCII are parts of words, capitals become small, the rest are gaps.
@@ -177,9 +177,43 @@ def _joined_spans(spans):
     return F.aggregate(F.array_sort(spans), F.lit([]).cast(SPANS), add)
 
 
+def _phrase_parts(spark: SparkSession, benchmark: DataFrame, item_col: str, item_text_col: str, window: int,
+                  part_bytes: int) -> list:
+    """The phrases of the test items, broadcast in parts of about ``part_bytes`` of their texts."""
+    tests = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text")).dropna()
+    size = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(1, -(-size // part_bytes))
+    found = []
+    for part in range(parts):
+        some = tests.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part)
+        found.append(spark.sparkContext.broadcast(Phrases([tuple(r) for r in some.collect()], window)))
+    return found
+
+
+def benchmark_share(spark: SparkSession, text: Column, benchmark: DataFrame, item_col: str = "item_id",
+                    item_text_col: str = "text", window: int = 13, part_bytes: int = 4 << 20) -> Column:
+    """``struct<n_words: long, n_hit: long>``: words of each text, and those inside test phrases.
+
+    For filters: it judges every row where it is read, whatever its id. The
+    phrases are those of ``benchmark_hits``; null and wordless texts have no words.
+    """
+    parts = _phrase_parts(spark, benchmark, item_col, item_text_col, window, part_bytes)
+    kind = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64())])
+
+    def counted(texts: pa.Array) -> pa.Array:
+        words = [words_of(t.as_py()) for t in texts]
+        hit: list[set[int]] = [set() for _ in words]
+        for part in parts:
+            for own, spans in zip(hit, shard_hits(words, part.value)[0]):
+                own.update(*(range(s["start"], s["end"]) for s in spans))
+        return pa.array([{"n_words": len(w), "n_hit": len(h)} for w, h in zip(words, hit)], kind)
+
+    return F.arrow_udf(counted, "n_words long, n_hit long").asNondeterministic()(text.cast("string"))
+
+
 def benchmark_hits(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                    text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", window: int = 13,
-                   part_bytes: int = 32 << 20) -> DataFrame:
+                   part_bytes: int = 4 << 20) -> DataFrame:
     """Where ``window`` words in a row of a test item, or all of a shorter item, stand in each document.
 
     Returns id, text_hash, n_words, spans (word positions, merged, end
@@ -191,15 +225,8 @@ def benchmark_hits(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, i
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_hash"),
                        F.col(text_col).cast("string").alias("text"))
-    tests = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text")).dropna()
-    size = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(1, -(-size // part_bytes))
-    scans = []
-    for part in range(parts):
-        some = tests.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part)
-        phrases = Phrases([tuple(r) for r in some.collect()], window)
-        scans.append(_scan(rows, spark.sparkContext.broadcast(phrases)))
-    if parts == 1:
+    scans = [_scan(rows, phrases) for phrases in _phrase_parts(spark, benchmark, item_col, item_text_col, window, part_bytes)]
+    if len(scans) == 1:
         return scans[0]
     every = scans[0]
     for scan in scans[1:]:

@@ -7,7 +7,7 @@ toxic), ``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding) and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
@@ -93,6 +93,11 @@ def formatted_chats(conversations: DataFrame) -> DataFrame:
     return chat.chat_digests(chat.format_chats(records, "id", "record")).withColumnRenamed("id", "conv_id")
 
 
+def is_contaminated(n_hit: Column, n_words: Column) -> Column:
+    """Whether a twentieth or more of a document's words stand in test passages."""
+    return (n_hit > 0) & (20 * n_hit >= n_words)
+
+
 def benchmark_overlap(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """How many words of each document stand in test passages of 13 words, and whether they are a twentieth of it."""
     hits = decontamination.benchmark_hits(spark, docs, read_table(spark, root, "benchmark"), window=13)
@@ -100,7 +105,7 @@ def benchmark_overlap(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     return (hits.select(F.col("id").alias("doc_id"), "n_words", n_hit.alias("n_hit"),
                         F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"))
-            .withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))))
+            .withColumn("contaminated", is_contaminated(F.col("n_hit"), F.col("n_words"))))
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
