@@ -44,7 +44,7 @@ def test_heavy_hitters_bounds(spark, data_dir):
     plays = _clean(spark, root)
     counts = plays.groupBy("date", "track_id").count().toPandas()
     totals = counts.groupby("date")["count"].sum()
-    got = {(r[0], r[1]): r[2] for r in approx.heavy_hitter_tracks(plays, k=2000).collect()}
+    got = {(r[0], r[1]): r[2] for r in approx.heavy_hitter_tracks(plays).collect()}
     for row in counts.itertuples(index=False):
         n = totals[row.date]
         key = (row.date, row.track_id)
@@ -56,13 +56,13 @@ def test_heavy_hitters_bounds(spark, data_dir):
             assert abs(got[key] - row.count) <= 0.05 * row.count
 
 
-def test_heavy_hitters_with_tiny_summary_still_bounded(spark):
+def test_heavy_hitters_with_a_small_sketch_stay_bounded(spark):
     # Made-up plays: one day with a hot track (40%) among many light ones, spread
-    # over several partitions; a summary of 30 counters must still find it.
+    # over several partitions; a sketch that tracks 100 ids must still find it.
     rows = [(dt.date(2024, 3, 1), "hot")] * 400 + [(dt.date(2024, 3, 1), f"t{i}") for i in range(600)]
     plays = spark.createDataFrame(rows, "date date, track_id string").repartition(5)
-    got = {r[1]: r[2] for r in approx.heavy_hitter_tracks(plays, k=30, share=0.015).collect()}
-    assert "hot" in got and 400 - 1000 / 31 <= got["hot"] <= 400
+    got = {r[1]: r[2] for r in approx.heavy_hitter_tracks(plays, share=0.1, tracked=100).collect()}
+    assert list(got) == ["hot"] and abs(got["hot"] - 400) <= 35
 
 
 def test_duration_quantiles_rank_tolerance(spark, data_dir):
@@ -132,14 +132,14 @@ def test_recommendations_follow_listening_clusters(spark):
             if (u + i) % 4:
                 rows += [(u, f"{prefix}{i}")] * (1 + (u * i) % 3)
     plays = spark.createDataFrame(rows, "user_id bigint, track_id string")
-    recs = models.recommend_tracks(spark, plays, tracks, k=3, max_iter=8).toPandas()
+    recs = models.recommend_tracks(spark, plays, tracks, k=2, max_iter=8).toPandas()
     assert len(recs) > 0
     played = set(rows)
     for r in recs.itertuples(index=False):
         assert r.track_id[0] == ("r" if r.user_id < 20 else "j")
         assert (r.user_id, r.track_id) not in played
     assert recs.groupby("user_id").place.apply(lambda s: sorted(s) == list(range(1, len(s) + 1))).all()
-    assert pd.Series(recs.place).max() <= 3
+    assert pd.Series(recs.place).max() == 2
 
 
 def test_best_unseen_items_match_scoring_all_pairs(spark):

@@ -5,9 +5,11 @@ import os
 import pytest
 
 from tunestat import jobs
-from tunestat.operators import activity, audience, feed, genre, kpis, loading, quality, reconcile, sequence, sql_views
+from tunestat.operators import (activity, audience, charts, feed, genre, integrity, kpis, listeners, loading, overlap, privacy, quality,
+                                reconcile, sequence, songs, sql_views)
 from tunestat.plans import batch
 from tunestat.sources import csvzone
+from tunestat.streaming import completed_plays
 
 from .support import assert_same_rows, duck
 
@@ -45,6 +47,19 @@ CASES = {
     "kpi_reconciliation_hourly": (jobs.kpi_reconciliation_hourly, reconcile.KPI_RECONCILIATION_HOURLY_SQL),
     "listening_sessions": (jobs.listening_sessions, sequence.LISTENING_SESSIONS_SQL),
     "session_length_daily": (jobs.session_length_daily, sequence.SESSION_LENGTH_DAILY_SQL),
+    "load_published_kpis": (jobs.load_published_kpis, batch.LOAD_PUBLISHED_KPIS_SQL),
+    "streaming_completed_plays": (jobs.streaming_completed_plays, completed_plays.COMPLETED_PLAYS_SQL),
+    "streaming_completion_daily": (jobs.streaming_completion_daily, completed_plays.COMPLETION_DAILY_SQL),
+    "streaming_platform_daily": (jobs.streaming_platform_daily, completed_plays.PLATFORM_DAILY_SQL),
+    "peak_concurrent_plays": (jobs.peak_concurrent_plays, overlap.PEAK_CONCURRENT_PLAYS_SQL),
+    "account_sharing_report": (jobs.account_sharing_report, overlap.ACCOUNT_SHARING_REPORT_SQL),
+    "same_song_tracks": (jobs.same_song_tracks, songs.SAME_SONG_TRACKS_SQL),
+    "weekly_track_chart": (jobs.weekly_track_chart, charts.WEEKLY_TRACK_CHART_SQL),
+    "autoplay_next_tracks": (jobs.autoplay_next_tracks, charts.AUTOPLAY_NEXT_TRACKS_SQL),
+    "warehouse_integrity_checks": (jobs.warehouse_integrity_checks, integrity.WAREHOUSE_CHECKS_SQL),
+    "daily_kpi_play_bridge": (jobs.daily_kpi_play_bridge, integrity.PLAY_BRIDGE_SQL),
+    "erase_listeners": (jobs.erase_listeners, privacy.ERASE_LISTENERS_SQL),
+    **{name: (getattr(jobs, name), sql) for name, sql in listeners.LISTENER_SQL.items()},
     **{name: (getattr(jobs, name), sql) for name, sql in audience.AUDIENCE_SQL.items()},
     **{name: (getattr(jobs, name), sql) for name, sql in activity.ACTIVITY_SQL.items()},
     **{name: (getattr(jobs, name), sql) for name, sql in genre.GENRE_SQL.items()},

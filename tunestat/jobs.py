@@ -209,10 +209,24 @@ def raw_streams_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_kpi_files(spark: SparkSession, root: str) -> DataFrame:
     """Publish both KPI tables as sorted CSV files; one row per file with its row count."""
-    from .plans.batch import compute_kpis, publish_kpis
+    return _publish(spark, root, workspace.new_run_dir(spark, "publish"))
 
-    run = workspace.new_run_dir(spark, "publish")
-    return publish_kpis(spark, compute_kpis(spark, _prepared(spark, root), f"{run}/work"), run)
+
+def _publish(spark: SparkSession, root: str, run: str) -> DataFrame:
+    from .plans.batch import Warehouse, compute_kpis, publish_kpis, stage_kpis
+
+    computed = compute_kpis(spark, _prepared(spark, root), f"{run}/work")
+    return publish_kpis(spark, stage_kpis(computed, Warehouse(spark, f"{run}/computed")), run)
+
+
+def load_published_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the KPI files, then load both into the warehouse from the files alone; returns the hourly target."""
+    from .plans.batch import load_published_kpis as load
+
+    run, wh = _warehouse(spark, root, "load-published")
+    _publish(spark, root, run)
+    load(spark, run, wh)
+    return wh.read_target("hourly")
 
 
 def run_kpi_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -617,5 +631,146 @@ def hourly_plays_forecast(spark: SparkSession, root: str) -> DataFrame:
     from .operators import models
 
     # Left joins keep every clean play, so the last date needs no join.
-    as_of = _streams_clean(spark, root).agg(F.max("date")).first()[0]
+    # Without plays there is no next day, and the forecast over no plays is empty for any date.
+    as_of = _streams_clean(spark, root).agg(F.coalesce(F.max("date"), F.lit("1970-01-01").cast("date"))).first()[0]
     return models.forecast_hourly_plays(track_hours(spark, root), as_of)
+
+
+def _completed(spark: SparkSession, root: str, label: str, daily=None):
+    from .sources.tables import read_table, table_path
+    from .streaming.completed_plays import CompletedPlays, read_play_streams
+
+    history = read_table(spark, root, "streams") if daily else None
+    plays = CompletedPlays(spark, workspace.new_run_dir(spark, label), history, daily or {})
+    plays.run(read_play_streams(spark, table_path(root, "play_feed"), table_path(root, "play_ends")))
+    return plays
+
+
+def streaming_completed_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Feed plays completed with their end reports, from both streams."""
+    return _completed(spark, root, "completed-plays").read_completed()
+
+
+def streaming_completion_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily completion per genre, kept current by both streams."""
+    from .streaming.completed_plays import COMPLETION_DAILY, completion_daily
+
+    t = _prepared(spark, root)
+    compute = lambda plays: completion_daily(plays, t["tracks"], t["users"])
+    return _completed(spark, root, "completion-daily", {"daily": (COMPLETION_DAILY, compute)}).read_daily("daily")
+
+
+def streaming_platform_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily plays, listeners and hours per client platform, kept current by both streams."""
+    from .streaming.completed_plays import PLATFORM_DAILY, platform_daily
+
+    return _completed(spark, root, "platform-daily", {"daily": (PLATFORM_DAILY, platform_daily)}).read_daily("daily")
+
+
+def peak_concurrent_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: the largest number of plays running at once, and when."""
+    from .operators import overlap
+
+    return overlap.peak_concurrent_plays(_streams_clean(spark, root))
+
+
+def account_sharing_report(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts that play on two platforms at the same time."""
+    from .operators import overlap
+
+    return overlap.account_sharing(_streams_clean(spark, root))
+
+
+def same_song_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Track ids that share their song with other ids, and the plays of both."""
+    from .operators import songs
+
+    c = clean_plays(spark, root)
+    return songs.same_song_tracks(spark, c["tracks"], c["streams"])
+
+
+def listener_recap(spark: SparkSession, root: str) -> DataFrame:
+    """Every listener's favourites, rank among the artist's fans and longest daily streak."""
+    from .operators import listeners
+
+    c = clean_plays(spark, root)
+    return listeners.listener_recap(c["streams"], c["tracks"])
+
+
+def artist_payout_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Each artist's monthly payout share by all plays and by each listener's own plays."""
+    from .operators import listeners
+
+    c = clean_plays(spark, root)
+    return listeners.artist_payout_shares(c["streams"], c["tracks"])
+
+
+def active_listeners_rolling(spark: SparkSession, root: str) -> DataFrame:
+    """Listeners active within 1, 7 and 30 days up to each day."""
+    from .operators import listeners
+
+    return listeners.active_listeners_rolling(_streams_clean(spark, root))
+
+
+def weekly_track_chart(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly top 100 tracks with their history on the chart."""
+    from .operators import charts
+
+    return charts.weekly_track_chart(_streams_clean(spark, root))
+
+
+def autoplay_next_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """For each track, the ten tracks most often played right after it."""
+    from .operators import charts
+
+    return charts.next_tracks(spark, _streams_clean(spark, root))
+
+
+def warehouse_integrity_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated keys, missing dates, impossible values and unknown references in both KPI targets."""
+    from .operators import integrity
+    from .sources.tables import read_table
+
+    return integrity.warehouse_checks(*(read_table(spark, root, t) for t in ("wh_daily_kpis", "wh_hourly_kpis", "tracks")))
+
+
+def daily_kpi_play_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: how raw plays become the daily KPI total."""
+    from .operators import integrity
+
+    t = _prepared(spark, root)
+    return integrity.play_bridge(t["streams"], cleaning.clean_tracks(t["tracks"]), enrich.repeat_weights(t["users"]))
+
+
+def erase_listeners(spark: SparkSession, root: str) -> DataFrame:
+    """Erase the listeners with a US account from all tables; one row per table with what was removed."""
+    from pyspark.sql import functions as F
+
+    from .operators import privacy
+    from .sources.tables import read_table
+
+    tables = {name: read_table(spark, root, name) for name in ("users", "streams", "play_feed", "play_ends")}
+    requests = tables["users"].where(F.col("user_country") == "US")
+    return privacy.erase_listeners(spark, tables, requests, workspace.new_run_dir(spark, "erased"))
+
+
+def anonymous_play_export(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """Write the play history without user ids, names or exact times, and return it; without a secret, one is drawn."""
+    import secrets
+
+    from .operators import privacy
+
+    c = clean_plays(spark, root)
+    plays = privacy.anonymous_plays(c["streams"], c["users"], secret or secrets.token_hex(32))
+    path = workspace.new_run_dir(spark, "anonymous-plays")
+    plays.write.parquet(path)
+    return spark.read.schema(plays.schema).parquet(path)
+
+
+def listener_churn_scores(spark: SparkSession, root: str, as_of: str = "2024-04-23") -> DataFrame:
+    """How likely each active listener is to stay away in the week after ``as_of``, and whether they did."""
+    import datetime as dt
+
+    from .operators import churn
+
+    return churn.churn_scores(spark, _streams_clean(spark, root), dt.date.fromisoformat(as_of))

@@ -121,16 +121,18 @@ def track_daily_plays(plays: DataFrame) -> DataFrame:
 def orphan_plays_report(plays: DataFrame, clean_tracks: DataFrame, users: DataFrame) -> DataFrame:
     """Per date: plays, plays of a track id with no clean catalog row, plays of an unknown user.
 
-    Each dimension is reduced to its distinct ids before the join, so the join
-    never multiplies plays.
+    Plays are counted per date and id before each join, so a much-played track
+    or a looping account reaches it as one row for each date.
     """
-    known_tracks = clean_tracks.select("track_id").distinct().withColumn("track_known", F.lit(True))
-    known_users = users.select("user_id").distinct().withColumn("user_known", F.lit(True))
-    flagged = plays.join(known_tracks, "track_id", "left").join(known_users, "user_id", "left")
-    return flagged.groupBy("date").agg(
-        F.count(F.lit(1)).alias("plays"),
-        F.count_if(F.col("track_known").isNull()).alias("unknown_track_plays"),
-        F.count_if(F.col("user_known").isNull()).alias("unknown_user_plays"))
+    def unknown(column: str, known: DataFrame, name: str) -> DataFrame:
+        counts = plays.groupBy("date", column).agg(F.count(F.lit(1)).alias("n"))
+        flagged = counts.join(known.select(column).distinct().withColumn("known", F.lit(True)), column, "left")
+        return flagged.groupBy("date").agg(F.sum("n").alias("plays"),
+                                           F.sum(F.when(F.col("known").isNull(), F.col("n")).otherwise(0)).alias(name))
+
+    by_user = unknown("user_id", users, "unknown_user_plays").drop("plays")
+    return (unknown("track_id", clean_tracks, "unknown_track_plays").join(by_user, "date")
+            .select("date", "plays", "unknown_track_plays", "unknown_user_plays"))
 
 
 def _activity_sql():

@@ -4,16 +4,15 @@ Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``):
 they count small groups exactly, stay within about 0.8% relative standard
 error for large ones, and can be stored per hour and merged into days with
 ``hll_union_agg``. Quantiles use the
-Greenwald-Khanna sketch behind ``percentile_approx``, and heavy hitters a
-Misra-Gries summary built per partition and merged by addition, so no task
-ever counts every track exactly.
+Greenwald-Khanna sketch behind ``percentile_approx``, and heavy hitters the
+frequent-items sketch behind ``approx_top_k``, so no task ever counts every
+track exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,47 +43,15 @@ def duration_quantiles(tracks: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.col("q")[1].cast("bigint").alias("p90"), F.col("q")[2].cast("bigint").alias("p99"))
 
 
-def _reduce(summary: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Keep at most k counters per date: subtract each date's (k+1)-th largest count, drop the rest."""
-    summary = summary.sort_values(["date", "cnt"], ascending=[True, False])
-    rank = summary.groupby("date").cumcount()
-    cut = summary.loc[rank == k, ["date", "cnt"]].rename(columns={"cnt": "cut"})
-    if cut.empty:
-        return summary
-    summary = summary.merge(cut, on="date", how="left")
-    summary["cnt"] = summary["cnt"] - summary["cut"].fillna(0).astype("int64")
-    return summary.loc[summary["cnt"] > 0, ["date", "track_id", "cnt"]]
-
-
-def misra_gries(k: int):
-    """A mapInPandas function building one Misra-Gries summary per date for its partition.
-
-    Each counter underestimates a track's plays in the partition by at most
-    n_p / (k + 1), where n_p is that date's rows in the partition.
-    """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.DataFrame({"date": pd.Series(dtype="object"), "track_id": pd.Series(dtype="object"),
-                                "cnt": pd.Series(dtype="int64")})
-        for pdf in batches:
-            counts = pdf.groupby(["date", "track_id"], sort=False).size().rename("cnt").reset_index()
-            merged = pd.concat([summary, counts], ignore_index=True)
-            summary = _reduce(merged.groupby(["date", "track_id"], sort=False)["cnt"].sum().reset_index(), k)
-        yield summary
-    return run
-
-
-def heavy_hitter_tracks(plays: DataFrame, k: int = 2000, share: float = 0.015) -> DataFrame:
+def heavy_hitter_tracks(plays: DataFrame, share: float = 0.015, tracked: int = 10_000) -> DataFrame:
     """Per date, tracks estimated to hold at least ``share`` of the date's plays.
 
-    Partition summaries are added up by a grouped sum, so a track's estimate is
-    at most n / (k + 1) below its true count (n = the date's plays). With
-    k = 2000 and share = 1.5%: every track above 2% is kept, none below 1% is,
-    and estimates lie within 3.4% of the true count.
+    The sketch tracks up to ``tracked`` ids for each date; an estimate is off by
+    at most 3.5 / ``tracked`` of the date's plays. With the defaults, every
+    track above 2% is kept, none below 1% is, and estimates of these lie within
+    3.5% of the true count.
     """
-    sketched = (plays.select("date", "track_id").where(F.col("track_id").isNotNull())
-                .mapInPandas(misra_gries(k), "date date, track_id string, cnt bigint")
-                .groupBy("date", "track_id").agg(F.sum("cnt").alias("est")))
-    totals = plays.groupBy("date").agg(F.count(F.lit(1)).alias("n"))
-    return (sketched.join(totals, "date")
-            .where(F.col("est") >= F.lit(share) * F.col("n"))
-            .select("date", "track_id", F.col("est").cast("double").alias("est_plays")))
+    top = F.expr(f"approx_top_k(track_id, {math.ceil(1 / share) + 1}, {tracked})")
+    found = plays.groupBy("date").agg(F.count(F.lit(1)).alias("n"), top.alias("top"))
+    return (found.select("date", "n", F.explode("top").alias("t")).where(F.col("t.count") >= share * F.col("n"))
+            .select("date", F.col("t.item").alias("track_id"), F.col("t.count").cast("double").alias("est_plays")))

@@ -69,10 +69,15 @@ def clear_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
 
 
-def load_staged(spark: SparkSession, staging_path: str, target_path: str, schema: T.StructType) -> None:
-    """Load a staging table into a target table by date, then empty the staging table."""
-    staged = staged_batch(conform(spark.read.schema(schema).parquet(staging_path), schema))
-    write_dates(staged, target_path)
+def load_staged(spark: SparkSession, staging_path: str, target_path: str, schema: T.StructType,
+                keep_repeats: bool = False) -> None:
+    """Load a staging table into a target table by date, then empty the staging table.
+
+    Rows staged twice are loaded once, unless ``keep_repeats`` says that staging
+    was filled in one go and its repeats belong to the batch.
+    """
+    staged = conform(spark.read.schema(schema).parquet(staging_path), schema)
+    write_dates(staged if keep_repeats else staged_batch(staged), target_path)
     clear_table(spark, staging_path, schema)
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import wallclock_micros
 from ..workspace import ensure_checkpoint_dir
+from .running import exact_percentiles
 
 
 SESSION_GAP_US = 30 * 60 * 1_000_000
@@ -33,7 +34,7 @@ SESSION_GAP_US = 30 * 60 * 1_000_000
 _SUMMARY_SCHEMA = ("pid int, first_user bigint, first_us bigint, last_user bigint, last_us bigint, "
                    "last_track string, inner_start_us bigint")
 _SCAN_SCHEMA = ("user_id bigint, track_id string, listen_time timestamp_ntz, prev_user bigint, "
-                "prev_track string, session_start_us bigint")
+                "prev_track string, prev_us bigint, session_start_us bigint")
 
 
 def _flags(users: np.ndarray, us: np.ndarray, prev_user, prev_us, gap_us: int) -> np.ndarray:
@@ -90,11 +91,12 @@ def _scan(carry: dict, gap_us: int):
             if prev[3] is not None:
                 starts = starts.fillna(prev[3])
             prev_user = np.concatenate([[prev[0]], users[:-1]]).astype(object)
+            prev_us = np.concatenate([[prev[1]], us[:-1]]).astype(object)
             prev_track = np.concatenate([[prev[2]], tracks[:-1]]).astype(object)
             yield pd.DataFrame({
                 "user_id": users, "track_id": tracks, "listen_time": pdf["listen_time"],
                 "prev_user": pd.array(prev_user, dtype="Int64"), "prev_track": prev_track,
-                "session_start_us": starts.astype("int64"),
+                "prev_us": pd.array(prev_us, dtype="Int64"), "session_start_us": starts.astype("int64"),
             })
             prev = (int(users[-1]), int(us[-1]), tracks[-1], int(starts.iat[-1]))
     return run
@@ -161,23 +163,29 @@ def session_length_daily(sessions: DataFrame) -> DataFrame:
     """Per date of session start: sessions, and the exact median and 90th percentile of
     session length in seconds and of plays per session.
 
-    ``sessions`` is the output of :func:`listening_sessions`. The exact
-    percentile keeps a count per distinct value, combined map-side, so its
-    state grows with the distinct lengths of a day, not with its sessions.
+    ``sessions`` is the output of :func:`listening_sessions`. Lengths have
+    fractions of a second, so they are counted per value first and then ranked
+    in slots of a minute; plays per session have few values.
     """
     seconds = (wallclock_micros(F.col("session_end")) - wallclock_micros(F.col("session_start"))) / 1_000_000.0
-    return (sessions.select(F.to_date("session_start").alias("date"), seconds.alias("seconds"), "plays")
-            .groupBy("date").agg(
-                F.count(F.lit(1)).alias("sessions"),
-                F.percentile("seconds", 0.5).alias("median_session_seconds"),
-                F.percentile("seconds", 0.9).alias("p90_session_seconds"),
-                F.percentile("plays", 0.5).alias("median_session_plays"),
-                F.percentile("plays", 0.9).alias("p90_session_plays")))
+    dated = sessions.select(F.to_date("session_start").alias("date"), seconds.alias("seconds"), "plays")
+    lengths = exact_percentiles(dated.groupBy("date", "seconds").agg(F.count(F.lit(1)).alias("n")), "date", "seconds",
+                                F.floor(F.col("seconds") / 60), {"median_session_seconds": 0.5, "p90_session_seconds": 0.9})
+    counts = dated.groupBy("date").agg(
+        F.count(F.lit(1)).alias("sessions"), F.percentile("plays", 0.5).alias("median_session_plays"),
+        F.percentile("plays", 0.9).alias("p90_session_plays"))
+    return counts.join(lengths, "date").select("date", "sessions", "median_session_seconds", "p90_session_seconds",
+                                               "median_session_plays", "p90_session_plays")
 
 
-def track_transitions(spark: SparkSession, plays: DataFrame) -> DataFrame:
-    """Weighted play-to-play transitions a -> b (a != b) between consecutive plays of a listener."""
+def track_transitions(spark: SparkSession, plays: DataFrame, within_us: int | None = None) -> DataFrame:
+    """Weighted play-to-play transitions a -> b (a != b) between consecutive plays of a listener.
+
+    With ``within_us``, only between plays that start at most so many microseconds apart.
+    """
     scanned = ordered_scan(spark, plays)
+    if within_us is not None:
+        scanned = scanned.where(wallclock_micros(F.col("listen_time")) - F.col("prev_us") <= within_us)
     return (scanned.where((F.col("prev_user") == F.col("user_id")) & (F.col("prev_track") != F.col("track_id")))
             .groupBy(F.col("prev_track").alias("src"), F.col("track_id").alias("dst"))
             .agg(F.count(F.lit(1)).alias("weight")))

@@ -40,7 +40,7 @@ def write_enriched_plays(spark: SparkSession, plays: DataFrame, path: str) -> Da
     """Write the enriched plays partitioned by date; return the table read back in column order."""
     columns = list(plays.columns)
     write_by_date(plays, path)
-    return spark.read.parquet(path).select(*columns)
+    return spark.read.schema(plays.schema).parquet(path).select(*columns)
 
 
 def raw_path(root: str, table: str) -> str:
@@ -62,6 +62,10 @@ def read_raw(spark: SparkSession, root: str, table: str, schema=None) -> DataFra
     return csvzone.read_csv(spark, raw_path(root, table), schema or RAW_SCHEMAS[table])
 
 
+def published_path(root: str, kind: str) -> str:
+    return f"{root}/processed-data/{KPI_FILE_NAMES[kind]}"
+
+
 def publish_kpis(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Replace processed-data/daily_kpi and processed-data/hourly_kpi with KPI CSV files.
 
@@ -70,8 +74,7 @@ def publish_kpis(spark: SparkSession, tables: dict[str, DataFrame], root: str) -
     out = []
     for kind, df in tables.items():
         ordered = conform(df, KPI_SCHEMAS[kind]).orderBy(*KPI_KEYS[kind])
-        path = f"{root}/processed-data/{KPI_FILE_NAMES[kind]}"
-        out.append((KPI_FILE_NAMES[kind], csvzone.write_csv(ordered, path)))
+        out.append((KPI_FILE_NAMES[kind], csvzone.write_csv(ordered, published_path(root, kind))))
     return spark.createDataFrame(out, "file_name string, row_count bigint")
 
 
@@ -99,9 +102,9 @@ class Warehouse:
     def clear_staging(self, kind: str) -> None:
         loading.clear_table(self.spark, self.staging(kind), KPI_SCHEMAS[kind])
 
-    def load(self, kind: str) -> None:
+    def load(self, kind: str, keep_repeats: bool = False) -> None:
         """Replace the staged dates in the target, then empty staging."""
-        loading.load_staged(self.spark, self.staging(kind), self.target(kind), KPI_SCHEMAS[kind])
+        loading.load_staged(self.spark, self.staging(kind), self.target(kind), KPI_SCHEMAS[kind], keep_repeats)
 
     def read_target(self, kind: str) -> DataFrame:
         return loading.read_dated_table(self.spark, self.target(kind), KPI_SCHEMAS[kind])
@@ -129,14 +132,36 @@ def compute_kpis(spark: SparkSession, tables: dict[str, DataFrame], work: str) -
         plays = plays.observe(gate, cleaning.invalid_time_count())
     weighted = enrich.user_weighted(plays, tables["users"])
     path = f"{work}/plays"
-    write_by_date(weighted.select(*PLAY_KPI_COLUMNS), path)
-    if gate is not None:
+    weighted = weighted.select(*PLAY_KPI_COLUMNS)
+    write_by_date(weighted, path)
+    stored = spark.read.schema(weighted.schema).parquet(path)
+    if gate is not None and not stored.isEmpty():  # without kept plays there is nothing to observe
         cleaning.raise_on_invalid_times(gate.get["bad"])
-    stored = spark.read.parquet(path)
     track_hours = enrich.track_hour_plays(stored, cleaning.clean_tracks(tables["tracks"]))
     return {"daily": kpis.daily_kpis(track_hours), "hourly": kpis.hourly_kpis_from_counts(track_hours, stored)}
 
 
+def stage_kpis(computed: dict[str, DataFrame], warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Write the KPI tables to staging, discarding what a failed run left there; returns them read back."""
+    for kind, df in computed.items():
+        warehouse.clear_staging(kind)
+        warehouse.put_staging(kind, df)
+    return {kind: warehouse.read_staging(kind) for kind in computed}
+
+
+def load_published_kpis(spark: SparkSession, root: str, warehouse: Warehouse) -> None:
+    """Load the KPI files published under ``root`` into both warehouse targets by replacing whole dates.
+
+    Only the files are read, their columns by position. Staging is cleared
+    before both files are staged and emptied after the load, so running it
+    again, also after a failure at any step, gives the same targets.
+    """
+    stage_kpis({kind: csvzone.read_csv_by_position(spark, published_path(root, kind), schema)
+                for kind, schema in KPI_SCHEMAS.items()}, warehouse)
+    for kind in KPI_SCHEMAS:
+        warehouse.load(kind, keep_repeats=True)
+
+
 def run_kpi_batch(spark: SparkSession, sources: dict[str, DataFrame], root: str, warehouse: Warehouse) -> None:
     """The whole batch job; a failed check leaves targets and published files unchanged.
 
@@ -151,10 +176,7 @@ def run_kpi_batch(spark: SparkSession, sources: dict[str, DataFrame], root: str,
     land_raw(spark, sources, root)
     raw = {name: read_raw(spark, root, name, TRANSFORM_SCHEMAS[name]) for name in sources}
     computed = compute_kpis(spark, raw, f"{root}/work")
-    for kind, df in computed.items():
-        warehouse.clear_staging(kind)
-        warehouse.put_staging(kind, df)
-    publish_kpis(spark, {kind: warehouse.read_staging(kind) for kind in computed}, root)
+    publish_kpis(spark, stage_kpis(computed, warehouse), root)
     for kind in computed:
         warehouse.load(kind)
 
@@ -190,9 +212,15 @@ WITH k AS (SELECT * FROM ({DAILY_KPIS_SQL}) WHERE date BETWEEN DATE '2024-03-10'
 SELECT * FROM wh_daily_kpis WHERE date NOT IN (SELECT date FROM k)
 UNION ALL SELECT * FROM k
 """
-    return publish, run, backfill
+    load = f"""
+WITH k AS ({HOURLY_KPIS_SQL})
+SELECT * FROM wh_hourly_kpis WHERE date NOT IN (SELECT date FROM k)
+UNION ALL SELECT * FROM k
+"""
+    return publish, run, backfill, load
 
 
 # Reference SQL (DuckDB): rows per published KPI file; the daily target after a
-# batch run; the daily target after backfilling 2024-03-10..2024-03-16.
-PUBLISH_KPI_FILES_SQL, RUN_KPI_BATCH_SQL, BACKFILL_DAILY_KPIS_SQL = _batch_sql()
+# batch run; the daily target after backfilling 2024-03-10..2024-03-16; the
+# hourly target after loading the published files.
+PUBLISH_KPI_FILES_SQL, RUN_KPI_BATCH_SQL, BACKFILL_DAILY_KPIS_SQL, LOAD_PUBLISHED_KPIS_SQL = _batch_sql()

@@ -40,6 +40,14 @@ PLAY_FEED = T.StructType([
     T.StructField("listen_time", T.StringType()),
 ])
 
+PLAY_ENDS = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("reported_at", T.TimestampNTZType()),
+    T.StructField("ms_played", T.LongType()),
+    T.StructField("platform", T.StringType()),
+])
+
 DAILY_KPIS = T.StructType([
     T.StructField("date", T.DateType()),
     T.StructField("track_genre", T.StringType()),

@@ -35,12 +35,15 @@ CSV_OPTIONS = {
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> int:
     """Write ``df`` as CSV with a header, replacing ``path``; return the rows written.
 
-    The row count is observed while writing, so the data is read only once.
+    A null is an empty field, an empty text a quoted one. The row count is
+    observed while writing, so the data is read only once. An empty table is
+    written as a header; its plan may have nothing left to observe.
     """
     obs = Observation("csv_rows")
-    (df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).options(**CSV_OPTIONS)
-       .option("quoteAll", "true").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).csv(path))
-    return int(obs.get["rows"])
+    empty = df.isEmpty()
+    counted = df if empty else df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    counted.write.mode(mode).options(**CSV_OPTIONS).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).csv(path)
+    return 0 if empty else int(obs.get["rows"])
 
 
 def _whole_number(text: Column) -> Column:
@@ -67,6 +70,16 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
             .option("inferSchema", "false").csv(path))
 
 
+def read_csv_by_position(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV files whose columns are those of ``schema`` in order, whatever the header line calls them.
+
+    An empty field is null, a quoted empty one an empty text. A value that does
+    not fit its column stops the read.
+    """
+    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST")
+            .option("enforceSchema", "true").csv(path))
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              tokens=MISSING_TOKENS) -> DataFrame:
     """Read a CSV zone by header names, nulling missing-value tokens and casting to ``schema``.

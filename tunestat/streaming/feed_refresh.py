@@ -8,7 +8,7 @@ The feed is read as a file stream. Each micro-batch (``foreachBatch``):
    date, batch_id and seq), so a redelivered batch adds nothing;
 3. writes the new accepted events to the event log, partitioned by date and
    micro-batch id, and the new quarantined ones to the quarantine table,
-   partitioned by micro-batch id. Both use dynamic partition overwrite, so a
+   partitioned by arrival date and micro-batch id. Both use dynamic partition overwrite, so a
    micro-batch that is run again after a failure overwrites its own rows;
 4. recomputes every maintained table for the dates the new events touch, over
    all plays of those dates (history plus logged events, late ones included),
@@ -26,6 +26,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators import cleaning, enrich, feed, kpis, loading
 from ..plans.batch import KPI_SCHEMAS, Warehouse, write_by_date
@@ -36,13 +37,14 @@ HISTORY_COLUMNS = ["user_id", "track_id", "date", "hour"]
 HOURLY_COUNT_COLUMNS = ["date", "hour", "plays", "listeners"]
 
 
-def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed as a stream of Parquet files: one file, or all that arrive in a folder.
+def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                     schema: T.StructType = PLAY_FEED) -> DataFrame:
+    """The feed (or another table) as a stream of Parquet files: one file, or all that arrive in a folder.
 
     A plain streaming path must be a folder; a pattern of just its name matches either.
     """
     parent, name = path.rstrip("/").rsplit("/", 1)
-    reader = spark.readStream.schema(PLAY_FEED)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(f"{parent}/{{{name}}}")
@@ -106,7 +108,7 @@ class FeedRefresh:
             return
         history = cleaning.clean_streams(self.sources["streams"])
         write_by_date(history.select(*HISTORY_COLUMNS), self.history_path)
-        plays = self.spark.read.parquet(self.history_path)
+        plays = self.spark.read.schema(history.select(*HISTORY_COLUMNS).schema).parquet(self.history_path)
         for kind, rows in self.targets.items():
             self.warehouse.create_target(kind, rows)
             loading.write_dates(self._kpis(kind, plays), self.warehouse.target(kind))
@@ -122,11 +124,6 @@ class FeedRefresh:
             return kpis.daily_kpis(track_hours)
         return kpis.hourly_kpis_from_counts(track_hours, plays)
 
-    def _earlier(self, path: str, epoch: int) -> DataFrame | None:
-        if not holds_data(self.spark, path):
-            return None
-        return self.spark.read.parquet(path).where(F.col("epoch") < epoch)
-
     def process(self, batch: DataFrame, epoch: int) -> None:
         """Handle one micro-batch; safe to run again for the same epoch.
 
@@ -151,13 +148,17 @@ class FeedRefresh:
         if logged is not None:
             logged = logged.where(F.col("epoch") < epoch)
             accepted = accepted.join(logged.select("date", *feed.EVENT_KEY), ["date", *feed.EVENT_KEY], "left_anti")
-        held = self._earlier(self.quarantine_path, epoch)
+        # A batch delivered again arrives with its first arrival time, so only those dates can hold its events.
+        quarantined = quarantined.withColumn("date", F.to_date("arrived_at"))
+        arrivals = [r["date"] for r in quarantined.select("date").distinct().collect()]
+        held = read_dates(self.spark, self.quarantine_path, arrivals)
         if held is not None:
-            quarantined = quarantined.join(held.select(*feed.EVENT_KEY), feed.EVENT_KEY, "left_anti")
+            held = held.where(F.col("epoch") < epoch)
+            quarantined = quarantined.join(held.select("date", *feed.EVENT_KEY), ["date", *feed.EVENT_KEY], "left_anti")
         (accepted.withColumn("epoch", F.lit(epoch)).hint("rebalance", "date").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy("date", "epoch").parquet(self.log_path))
         (quarantined.withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(self.quarantine_path))
+            .option("partitionOverwriteMode", "dynamic").partitionBy("date", "epoch").parquet(self.quarantine_path))
         log = read_dates(self.spark, self.log_path, carried)
         if log is None:
             return

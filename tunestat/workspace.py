@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -53,16 +54,22 @@ def holds_data(spark: SparkSession, path: str) -> bool:
     return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(hpath))
 
 
-def read_dates(spark: SparkSession, path: str, dates) -> DataFrame | None:
-    """The rows of the date-partitioned Parquet table at ``path`` for ``dates`` only.
+def read_folders(spark: SparkSession, path: str, column: str, values, schema: T.StructType | None = None) -> DataFrame | None:
+    """The rows of the Parquet table at ``path``, partitioned by ``column``, for some of its values only.
 
-    Only the folders of those dates are listed, so the cost follows the dates
-    asked for rather than the whole history. None when no such date was written.
+    Only the folders of those values are listed, so the cost follows what is
+    asked for rather than the whole table. None when none of them was written.
     """
     fs, _ = _hadoop_path(spark, path)
     jvm = spark.sparkContext._jvm
-    folders = [f"{path}/date={d.isoformat()}" for d in dates if d is not None]
+    folders = [f"{path}/{column}={v}" for v in values if v is not None]
     present = [f for f in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(f))]
     if not present:
         return None
-    return spark.read.option("basePath", path).parquet(*present)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.option("basePath", path).parquet(*present)
+
+
+def read_dates(spark: SparkSession, path: str, dates, schema: T.StructType | None = None) -> DataFrame | None:
+    """The rows of the date-partitioned Parquet table at ``path`` for ``dates`` only."""
+    return read_folders(spark, path, "date", [d.isoformat() for d in dates if d is not None], schema)
