@@ -3,7 +3,7 @@
 Rules allow or block a host with its subdomains below a path; the longest rule
 that fits decides. All other addresses are judged by a logistic regression on
 hashed character n-grams of host and path, which learns from a small table of
-labelled addresses. Everything runs on Spark's own functions and Spark ML.
+labelled addresses. Addresses are judged by Spark's own functions alone.
 """
 
 from __future__ import annotations
@@ -11,10 +11,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,29 +64,47 @@ def letter_runs(text: Column, size: int) -> Column:
     return F.transform(F.array(F.split(F.concat(F.lit("\n"), text, F.lit("\n")), "")), runs)[0]
 
 
-def with_runs(rows: DataFrame, size: int) -> DataFrame:
-    """``rows`` with the n-grams of host and path, from columns of these names."""
-    return rows.withColumn("runs", F.concat(letter_runs(F.col("host"), size), letter_runs(F.col("path"), size)))
+def run_buckets(host: Column, path: Column, size: int, buckets: int) -> Column:
+    """The distinct hash buckets of all n-grams of a host and a path."""
+    runs = F.concat(letter_runs(host, size), letter_runs(path, size))
+    return F.array_distinct(F.transform(runs, lambda run: F.pmod(F.xxhash64(run), F.lit(buckets)).cast("int")))
+
+
+@dataclass(frozen=True)
+class AddressModel:
+    """Weights of the n-gram buckets of unwanted addresses."""
+
+    size: int
+    weights: list[float]
+    intercept: float
+
+    def score(self, host: Column, path: Column) -> Column:
+        """The chance that an address is unwanted."""
+        weights = F.lit(self.weights)
+        found = run_buckets(host, path, self.size, len(self.weights))
+        total = F.aggregate(found, F.lit(self.intercept), lambda done, bucket: done + F.get(weights, bucket))
+        return 1 / (1 + F.exp(-total))
 
 
 def learn_addresses(labelled: DataFrame, url_col: str = "url", label_col: str = "unwanted", size: int = 4,
-                    buckets: int = 1 << 16) -> PipelineModel | None:
-    """A model of unwanted addresses from labelled ones (1 or true: unwanted).
+                    buckets: int = 4096) -> AddressModel | None:
+    """A model of unwanted addresses from a small table of labelled ones (1 or true: unwanted).
 
     Rows without a label are left out. None if the rest does not hold both
     kinds; then no address is unwanted.
     """
     rows = (labelled.select(host_and_path(F.col(url_col)).alias("at"), F.col(label_col).cast("double").alias("label"))
-            .where(F.col("label").isNotNull()).select("at.host", "at.path", "label"))
+            .where(F.col("label").isNotNull()))
     if rows.select("label").distinct().count() < 2:
         return None
-    hashing = HashingTF(inputCol="runs", outputCol="features", numFeatures=buckets, binary=True)
-    regression = LogisticRegression(regParam=0.01, probabilityCol="chance")
-    return PipelineModel([hashing, regression.fit(hashing.transform(with_runs(rows, size)))])
+    found = run_buckets(F.col("at.host"), F.col("at.path"), size, buckets)
+    used = F.transform(F.array(found), lambda own: F.transform(
+        F.sequence(F.lit(0), F.lit(buckets - 1)), lambda bucket: F.array_contains(own, bucket).cast("double")))[0]
+    model = LogisticRegression(regParam=0.01).fit(rows.select(array_to_vector(used).alias("features"), "label"))
+    return AddressModel(size, [float(w) for w in model.coefficients], float(model.intercept))
 
 
-def judge_addresses(pages: DataFrame, model: PipelineModel | None, rules: list[Rule], url_col: str = "url",
-                    size: int = 4) -> DataFrame:
+def judge_addresses(pages: DataFrame, model: AddressModel | None, rules: list[Rule], url_col: str = "url") -> DataFrame:
     """``row, host, path, rule, score, blocked``: every page with the verdict on its address.
 
     ``rule`` is the text of the rule that decided, or null; ``score`` is the
@@ -100,11 +116,9 @@ def judge_addresses(pages: DataFrame, model: PipelineModel | None, rules: list[R
     """
     parts = (pages.select(F.struct("*").alias("row"), host_and_path(F.col(url_col).cast("string")).alias("at"))
              .select("row", "at.host", "at.path"))
-    if model is None:
-        scored = parts.withColumn("score", F.lit(0.0))
-    else:
-        scored = model.transform(with_runs(parts, size)).withColumn("score", vector_to_array("chance")[1])
-    rule = matching_rule(F.col("host"), F.col("path"), rules)
-    return (scored.select("row", "host", "path", rule.alias("rule"), "score")
+    host, path = F.col("host"), F.col("path")
+    score = F.lit(0.0) if model is None else model.score(host, path)
+    rule = matching_rule(host, path, rules)
+    return (parts.select("row", "host", "path", rule.alias("rule"), score.alias("score"))
             .select("row", "host", "path", F.col("rule.text").alias("rule"), "score",
                     F.coalesce(F.col("rule.blocks"), F.col("score") >= 0.5).alias("blocked")))
