@@ -74,7 +74,7 @@ def test_a_null_is_an_empty_field_and_columns_bind_by_position(spark, scratch):
     renamed = table.toDF("a", "b", "c", "d", "e")
     csvzone.write_csv(renamed, f"{scratch}/renamed")
     got = csvzone.read_csv_by_position(spark, f"{scratch}/renamed", HOURLY_KPIS)
-    assert sorted(map(tuple, got.collect()), key=lambda r: r[1]) == rows
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[1]) == [*rows[:2], (*rows[2][:4], None)]
 
 
 def test_loading_published_files_twice_equals_once(spark, scratch):

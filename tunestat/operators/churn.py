@@ -5,8 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,14 +43,14 @@ def churn_scores(spark: SparkSession, plays: DataFrame, as_of: dt.date, weeks: i
     share for everyone, and a half without any.
     """
     earlier = [as_of - dt.timedelta(days=AHEAD_DAYS * week) for week in range(1, weeks + 1)]
-    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
     known = snapshots(plays.where(F.col("date") <= F.lit(as_of)), earlier)
-    training = vectors.transform(known.withColumn("label", F.col("churned").cast("double")))
-    today = vectors.transform(snapshots(plays, [as_of]))
+    training = known.select(array_to_vector(F.array(*FEATURES)).alias("features"), F.col("churned").cast("double").alias("label"))
     share = training.agg(F.avg("label")).first()[0]
     if share in (None, 0.0, 1.0):
-        scored = today.withColumn("churn_risk", F.lit(0.5 if share is None else share))
+        risk = F.lit(0.5 if share is None else share)
     else:
-        model = LogisticRegression(regParam=1e-4, probabilityCol="chance").fit(training)
-        scored = model.transform(today).withColumn("churn_risk", vector_to_array("chance")[1])
-    return scored.select("user_id", "last_play_date", "churn_risk", "churned")
+        model = LogisticRegression(regParam=1e-4).fit(training)
+        # Written out, because a fitted model keeps hold of its session and cannot always be sent to tasks.
+        terms = [float(weight) * F.col(name) for weight, name in zip(model.coefficients, FEATURES)]
+        risk = 1 / (1 + F.exp(-sum(terms, F.lit(float(model.intercept)))))
+    return snapshots(plays, [as_of]).select("user_id", "last_play_date", risk.alias("churn_risk"), "churned")

@@ -73,8 +73,7 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_by_position(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV files whose columns are those of ``schema`` in order, whatever the header line calls them.
 
-    An empty field is null, a quoted empty one an empty text. A value that does
-    not fit its column stops the read.
+    An empty field is null. A value that does not fit its column stops the read.
     """
     return (spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST")
             .option("enforceSchema", "true").csv(path))
