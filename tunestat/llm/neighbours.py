@@ -76,22 +76,23 @@ def packed_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
 
 
 def nearest_neighbours(rows: DataFrame, is_query: Column, id_col: str = "vec_id", vector_col: str = "embedding",
-                       k: int = 10, query_block: int = 512, block_rows: int = 4096, lanes: int = 64) -> DataFrame:
+                       k: int = 10, query_block: int = 512, block_rows: int = 4096, lanes: int | None = None) -> DataFrame:
     """``query_id, rank, id, score``: the k nearest other rows of every query row by Euclidean distance.
 
     Ties go to the smaller id; with fewer candidates all are returned.
     Vectors that are null, zero, or hold null or non-finite values take no
     part, as rows without an id; only vectors of equal length are compared.
     Rows repeating an id are candidates each, but never of a query with their
-    id. Candidates are dealt into ``lanes``, and each lane meets every block of
-    queries.
+    id. Candidates are dealt into ``lanes`` (64, or more if these would hold over
+    eight blocks each), and each lane meets every block of queries.
     """
     vector = F.col(vector_col).cast("array<double>")
     sound = (F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
              & F.exists("vector", lambda x: x != 0))
     valid = rows.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector"), is_query.alias("asks")).where(sound)
     asked = valid.where("asks").select("id", "vector")
-    blocks = max(1, -(-asked.count() // query_block))
+    candidates, questions = valid.agg(F.count(F.lit(1)), F.count_if("asks")).first()
+    blocks, lanes = max(1, -(-questions // query_block)), lanes or max(64, -(-candidates // (8 * block_rows)))
     queries = packed_blocks(asked.repartition(blocks, "id"), query_block)
     tiles = (packed_blocks(valid.select("id", "vector"), block_rows)
              .withColumn("lane", F.pmod(F.xxhash64("block"), F.lit(lanes)))
