@@ -49,7 +49,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in test passages."""
     share = decontamination.benchmark_share(spark, F.col("text"), read_table(spark, sf_dir, "benchmark"))
-    return docs.where(~jobs.is_contaminated(share["n_hit"], share["n_words"]))
+    # As the argument of a function the share is worked out once, however often it is used there.
+    found = F.transform(F.array(share), lambda s: jobs.is_contaminated(s["n_hit"], s["n_words"]))[0]
+    return docs.where(~found)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
