@@ -134,18 +134,18 @@ def test_most_frequent_matches_mode_function(spark, data_dir):
     assert _rows(ours) == _rows(builtin)
 
 
-def test_compute_kpis_writes_one_play_table(spark, scratch):
+def test_compute_kpis_writes_one_collapsed_table(spark, scratch):
     t = golden(spark)
     out = compute_kpis(spark, t, scratch)
     assert _rows(out["daily"]) == sorted((_d(d), *rest) for d, *rest in DAILY)
-    stored = spark.read.parquet(f"{scratch}/plays")
-    # The 11 clean plays are stored once each; the repeated user's play has weight 2.
-    assert stored.count() == 11
-    assert stored.agg(F.sum("w")).first()[0] == 12
+    assert _rows(out["hourly"]) == sorted((_d(d), *rest) for d, *rest in HOURLY)
+    stored = spark.read.parquet(f"{scratch}/hour-counts")
+    # Both kinds of rows stand for the 11 clean plays; the repeated user's play has weight 2.
+    assert {r["by_track"]: r["w"] for r in stored.groupBy("by_track").agg(F.sum("w").alias("w")).collect()} == {
+        True: 12, False: 12}
     # With the track in two genres they stand for the 13 joined rows.
-    track_hours = enrich.track_hour_plays(stored, cleaning.clean_tracks(t["tracks"]))
+    track_hours = enrich.track_hour_plays(stored.where("by_track"), cleaning.clean_tracks(t["tracks"]))
     assert track_hours.agg(F.sum("w")).first()[0] == 13
-    assert _rows(out["hourly"]) == sorted((_d(d), *rest) for d, *rest in HOURLY)
 
 
 def test_weighted_plays_equal_full_join_and_broadcast_repeats(spark, data_dir):

@@ -86,6 +86,18 @@ def weighted_plays(plays: DataFrame, tracks: DataFrame, users: DataFrame,
     return join_with_suffixes(user_weighted(plays, users, broadcast_rows), tracks, ["track_id"], "left")
 
 
+def hour_counts(plays: DataFrame) -> DataFrame:
+    """Clean plays collapsed to one row per date, hour and track, and one per date, hour and listener.
+
+    ``by_track`` tells the two kinds apart; ``w`` is the weighted number of
+    plays. Both come from one scan and combine map-side, so this small table
+    can be written once and read for every KPI.
+    """
+    keys = ["date", "hour"]
+    return (plays.groupingSets([[*keys, "track_id"], [*keys, "user_id"]], *keys, "track_id", "user_id")
+            .agg(F.sum(row_weight(plays)).alias("w"), (F.grouping("user_id") == 1).alias("by_track")))
+
+
 def track_hour_plays(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     """Plays collapsed to one weighted row per (date, hour, track_id), joined to every clean track row.
 

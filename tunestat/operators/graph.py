@@ -58,23 +58,29 @@ def pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping: f
     raise RuntimeError(f"PageRank did not converge in {max_iter} iterations")
 
 
-def colisten_edges(plays: DataFrame) -> DataFrame:
+def colisten_edges(listens: DataFrame) -> DataFrame:
     """Artist links through shared listener-days, as a star per (user_id, date).
 
-    Every artist of a listener-day is linked to that day's smallest artist,
-    which keeps each day's artists connected without emitting all pairs.
+    listens: distinct ``artists, user_id, date``. Every artist of a
+    listener-day is linked to that day's smallest artist, which keeps each
+    day's artists connected without emitting all pairs.
     """
-    triples = (plays.where(F.col("artists").isNotNull() & F.col("user_id").isNotNull())
-               .select("artists", "user_id", "date").distinct())
-    hub_min = triples.groupBy("user_id", "date").agg(F.min("artists").alias("hub"))
-    return (triples.join(hub_min, ["user_id", "date"])
+    known = listens.where(F.col("user_id").isNotNull())
+    hub_min = known.groupBy("user_id", "date").agg(F.min("artists").alias("hub"))
+    return (known.join(hub_min, ["user_id", "date"])
             .where(F.col("artists") != F.col("hub"))
             .select(F.col("artists").alias("a"), F.col("hub").alias("b")).distinct())
 
 
 def artist_components(spark: SparkSession, plays: DataFrame) -> DataFrame:
-    """Each artist value with the smallest artist of its co-listen component."""
-    nodes = plays.where(F.col("artists").isNotNull()).select(F.col("artists").alias("node")).distinct()
-    found = connected_components(spark, colisten_edges(plays))
-    return (nodes.join(found, "node", "left")
+    """Each artist value with the smallest artist of its co-listen component.
+
+    The plays are read once: nodes and links both come from a written table of
+    their distinct artists, listeners and dates.
+    """
+    ensure_checkpoint_dir(spark)
+    listens = (plays.where(F.col("artists").isNotNull())
+               .select("artists", "user_id", "date").distinct().checkpoint())
+    found = connected_components(spark, colisten_edges(listens))
+    return (listens.select(F.col("artists").alias("node")).distinct().join(found, "node", "left")
             .select(F.col("node").alias("artists"), F.coalesce("component", "node").alias("component")))

@@ -137,7 +137,7 @@ def hourly_kpis_from_counts(track_hours: DataFrame, plays: DataFrame, widen: boo
     """Hourly KPIs from per-track weighted rows and the clean plays, without joining plays to tracks.
 
     ``track_hours`` comes from :func:`..enrich.track_hour_plays`; ``plays`` are
-    the clean plays it was built from. The joins keep every play, so distinct
+    the clean plays it was built from, or their distinct dates, hours and listeners. The joins keep every play, so distinct
     listeners and distinct tracks of an hour are those of the plays; joined
     rows and artist counts are weighted sums over ``track_hours``. Each part is
     a small aggregation, and distinct listeners shuffle on (date, hour,

@@ -21,8 +21,6 @@ TRANSFORM_SCHEMAS = {"tracks": TRACKS, "users": USERS, "streams": STREAMS_AS_TEX
 KPI_FILE_NAMES = {"daily": "daily_kpi", "hourly": "hourly_kpi"}
 KPI_SCHEMAS = {"daily": DAILY_KPIS, "hourly": HOURLY_KPIS}
 KPI_KEYS = {"daily": ["date", "track_genre"], "hourly": ["date", "hour"]}
-# Columns of the play table both KPI tables read; ``w`` is the user-join multiplicity.
-PLAY_KPI_COLUMNS = ["date", "hour", "user_id", "track_id", "w"]
 
 
 def write_by_date(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -116,11 +114,11 @@ class Warehouse:
 def compute_kpis(spark: SparkSession, tables: dict[str, DataFrame], work: str) -> dict[str, DataFrame]:
     """Clean, validate and enrich, then both KPI tables from one written play table.
 
-    The projected plays, weighted by their user-join multiplicity, are written
-    once, partitioned by date, to the scratch folder ``work``, and both KPI
-    tables read them (lineage is cut there). Both collapse them per (date,
-    hour, track_id) before the track join, so a hot track is combined map-side. The count of kept plays with no valid time is
-    observed during that same write rather than by a separate pass, and the
+    The plays, weighted by their user-join multiplicity, are collapsed to one
+    row per date, hour and track and one per date, hour and listener. That
+    table is written once to the scratch folder ``work``, and both KPI tables
+    read it (lineage is cut there). The count of kept plays with no valid time
+    is observed during that same write rather than by a separate pass, and the
     function raises before returning any KPI if it is not zero, so nothing
     reaches a target or a published file.
     """
@@ -130,15 +128,16 @@ def compute_kpis(spark: SparkSession, tables: dict[str, DataFrame], work: str) -
     if isinstance(tables["streams"].schema["listen_time"].dataType, T.StringType):
         gate = Observation("listen_time_gate")
         plays = plays.observe(gate, cleaning.invalid_time_count())
-    weighted = enrich.user_weighted(plays, tables["users"])
-    path = f"{work}/plays"
-    weighted = weighted.select(*PLAY_KPI_COLUMNS)
-    write_by_date(weighted, path)
-    stored = spark.read.schema(weighted.schema).parquet(path)
+    counts = enrich.hour_counts(enrich.user_weighted(plays, tables["users"]))
+    path = f"{work}/hour-counts"
+    counts.write.mode("overwrite").parquet(path)
+    stored = spark.read.schema(counts.schema).parquet(path)
     if gate is not None and not stored.isEmpty():  # without kept plays there is nothing to observe
         cleaning.raise_on_invalid_times(gate.get["bad"])
-    track_hours = enrich.track_hour_plays(stored, cleaning.clean_tracks(tables["tracks"]))
-    return {"daily": kpis.daily_kpis(track_hours), "hourly": kpis.hourly_kpis_from_counts(track_hours, stored)}
+    by_track = stored.where("by_track").select("date", "hour", "track_id", "w")
+    track_hours = enrich.join_with_suffixes(by_track, cleaning.clean_tracks(tables["tracks"]), ["track_id"])
+    return {"daily": kpis.daily_kpis(track_hours),
+            "hourly": kpis.hourly_kpis_from_counts(track_hours, stored.where("NOT by_track"))}
 
 
 def stage_kpis(computed: dict[str, DataFrame], warehouse: Warehouse) -> dict[str, DataFrame]:
