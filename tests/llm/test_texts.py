@@ -69,7 +69,7 @@ def test_network_gradients_match_differences():
     used, wanted = np.arange(6) < np.array([[6], [3], [1], [5]]), np.array([1.0, 0, 1, 0])
 
     def loss():
-        logit = network.forward(inputs, rows, used)
+        logit = network.forward(network.tables(inputs), rows, used)
         return np.mean(np.log1p(np.exp(logit)) - wanted * logit)
 
     found = network.gradients(inputs, rows, used, wanted, 1.0)

@@ -125,9 +125,12 @@ class Network:
             states[t] = state
         return states
 
-    def forward(self, inputs, rows, used, trace=None):
+    def tables(self, inputs) -> dict[str, np.ndarray]:
+        """What each input adds to the gates, for both reading directions."""
+        return {side: inputs @ self.p["W" + side] + self.p["c" + side] for side in "fb"}
+
+    def forward(self, tables, rows, used, trace=None):
         """The logit of every window."""
-        tables = {s: inputs @ self.p["W" + s] + self.p["c" + s] for s in "fb"}
         ahead = self._read(tables["f"], rows, used, "f", None if trace is None else trace.setdefault("f", []))
         back = self._read(tables["b"], rows[:, ::-1], used[:, ::-1], "b",
                           None if trace is None else trace.setdefault("b", []))[::-1]
@@ -141,13 +144,14 @@ class Network:
         return pooled @ self.p["w"] + self.p["b"][0]
 
     def logits(self, inputs, windows: Windows) -> np.ndarray:
-        return np.concatenate([self.forward(inputs, windows.rows[i:i + 1024], windows.used[i:i + 1024])
+        tables = self.tables(inputs)
+        return np.concatenate([self.forward(tables, windows.rows[i:i + 1024], windows.used[i:i + 1024])
                                for i in range(0, len(windows.rows), 1024)])
 
     def gradients(self, inputs, rows, used, wanted, cost):
         """Gradients of the weighted logistic loss."""
         trace: dict = {}
-        slope = ((_sigmoid(self.forward(inputs, rows, used, trace)) - wanted) * cost / len(rows)).astype(np.float32)
+        slope = ((_sigmoid(self.forward(self.tables(inputs), rows, used, trace)) - wanted) * cost / len(rows)).astype(np.float32)
         states, weight, k = trace["states"], trace["weight"], HIDDEN
         out = {"b": slope.sum(keepdims=True), "w": trace["pooled"].T @ slope}
         d_pooled = slope[:, None] * self.p["w"]
@@ -230,10 +234,13 @@ def fit(texts: list[list[bytes]], toxic: np.ndarray, epochs: int = 8, seed: int
 
 def learn_toxicity(rows: DataFrame, text_col: str = "text", label_col: str = "toxic",
                    max_rows: int = 4_000) -> ToxicityModel:
-    """Train on about ``max_rows`` of the labelled rows, which come to the driver; null labels are left out."""
+    """Train on about ``max_rows`` of the labelled rows, which come to the driver; null labels are left out.
+
+    Copies of a text with the same label come as one row, however many there are.
+    """
     labelled = rows.select(F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("double").alias("toxic"))
     labelled = labelled.where(F.col("toxic").isNotNull() & ~F.isnan("toxic"))
-    sample = bounded_sample(labelled, F.coalesce("text", F.lit("")), max_rows).collect()
+    sample = bounded_sample(labelled, F.coalesce("text", F.lit("")), max_rows).distinct().collect()
     return fit([words_of(r["text"]) for r in sample], np.array([r["toxic"] > 0.5 for r in sample], bool))
 
 
