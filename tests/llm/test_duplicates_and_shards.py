@@ -111,16 +111,33 @@ def test_shards_are_even_runs(spark, n):
     # Two thirds of the rows are one repeated row with null dimensions.
     data = [(i if i % 3 == 0 else 1, None if i % 3 else f"s{i % 7}", i * i if i % 3 == 0 else None, "x") for i in range(n)]
     rows = spark.createDataFrame(data, "doc_id bigint, source string, size bigint, shard string")
-    cells = [sharding.named_cell(F.col("source"), 8), sharding.sized_cell(F.col("size"), 8)]
+    rows = sharding.with_named_cells(spark, rows, ["source"])
+    cells = [F.col("source_cell"), sharding.sized_cell(F.col("size"), 8)]
     got = sharding.hilbert_shards(spark, rows, cells, ["doc_id"], 10).collect()
     assert sorted(r["row"]["doc_id"] for r in got) == sorted(d[0] for d in data)
     slots = {k: sorted(r["slot"] for r in got if r["shard"] == k) for k in range(10)}
     assert all(s == list(range(len(s))) and len(s) in (n // 10, math.ceil(n / 10)) for s in slots.values())
 
 
+def test_smallest_and_largest_names_rule_out_most_shards(spark):
+    # Made-up names; one stands in a third of the rows, some are null, and "name" and "rank" are columns too.
+    rows = spark.range(3000).select("id", F.when(F.col("id") % 3 == 0, "s07").when(F.col("id") % 50 == 1, None).otherwise(
+        F.format_string("s%02d", F.xxhash64("id") % 20 + 20)).alias("name"), (F.col("id") * 37 % 1000).alias("rank"))
+    placed = sharding.with_named_cells(spark, rows, ["name"])
+    cells = {r["name"]: r["name_cell"] for r in placed.select("name", "name_cell").distinct().collect()}
+    ordered = [cells[n] for n in sorted(cells, key=lambda n: n or "")]
+    assert ordered == sorted(set(ordered)) and ordered[0] == 0 and max(ordered) < 256
+    got = sharding.hilbert_shards(spark, placed, [F.col("name_cell"), sharding.sized_cell(F.col("rank"), 8)], ["id"], 20)
+    ranges = got.groupBy("shard").agg(F.min("row.name").alias("low"), F.max("row.name").alias("high"),
+                                      F.collect_set("row.name").alias("names")).collect()
+    for name in filter(None, cells):
+        read = sum(r["low"] <= name <= r["high"] for r in ranges if r["low"])
+        assert read <= sum(name in r["names"] for r in ranges) + 4, name
+
+
 def test_written_shards_keep_all_rows(spark, scratch):
     rows = spark.range(100).select(F.col("id").alias("doc_id"), (F.col("id") % 3).cast("string").alias("source"))
-    cells = [sharding.named_cell(F.col("source"), 8), sharding.sized_cell(F.col("doc_id"), 8)]
+    cells = [sharding.sized_cell(F.length("source"), 8), sharding.sized_cell(F.col("doc_id"), 8)]
     sharding.write_shards(sharding.hilbert_shards(spark, rows, cells, ["doc_id"], 4), f"{scratch}/shards")
     back = spark.read.parquet(f"{scratch}/shards")
     assert back.count() == 100 and back.select("_shard").distinct().count() == 4

@@ -119,8 +119,8 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 16
     rows = docs.select("doc_id", size.alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
                        "lang", "source")
-    cells = [sharding.named_cell(F.col("lang"), 8), sharding.named_cell(F.col("source"), 8),
-             sharding.sized_cell(F.col("size"), 8)]
+    rows = sharding.with_named_cells(spark, rows, ["lang", "source"])
+    cells = [F.col("lang_cell"), F.col("source_cell"), sharding.sized_cell(F.col("size"), 8)]
     found = sharding.hilbert_shards(spark, rows, cells, ["text_crc32", "doc_id"], SHARDS)
     return found.select("row.doc_id", "row.size", "row.text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))

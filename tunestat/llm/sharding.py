@@ -53,9 +53,38 @@ def hilbert_index(cells: list[Column], bits: int) -> Column:
     return F.aggregate(F.lit(list(range(bits - 1, -1, -1))), start, descend)["place"]
 
 
-def named_cell(value: Column, bits: int) -> Column:
-    """A cell for a name; null has the cell of an empty name."""
-    return F.pmod(F.xxhash64(F.coalesce(value.cast("string"), F.lit(""))), F.lit(1 << bits)).cast("int")
+def in_order(spark: SparkSession, rows: DataFrame, order: list[str | Column], label: str) -> DataFrame:
+    """``rows`` with their ``rank`` in this order, from 0, and their ``total``.
+
+    The sorted rows are written once to the shared folder, and their ranks come
+    from the row count of each written part.
+    """
+    folder = new_run_dir(spark, label)
+    (rows.repartitionByRange(*order).sortWithinPartitions(*order)
+     .select(F.struct("*").alias("own"), F.monotonically_increasing_id().alias("at")).write.parquet(folder))
+    written = (spark.read.parquet(folder)
+               .select("own", F.shiftright("at", 33).alias("part"), F.col("at").bitwiseAND(F.lit((1 << 33) - 1)).alias("at")))
+    parts = written.groupBy("part").agg(F.count(F.lit(1)).alias("size"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"),
+                           F.sum("size").over(Window.partitionBy()).alias("total"))
+    return written.join(offsets, "part").select("own.*", (F.col("before") + F.col("at")).alias("rank"), "total")
+
+
+def with_named_cells(spark: SparkSession, rows: DataFrame, names: list[str], bits: int = 8) -> DataFrame:
+    """``rows`` with ``<name>_cell`` for each of ``names``: where its value stands among all values in sorted order.
+
+    Neighbouring names get neighbouring cells, so the smallest and largest name
+    of a shard say much about what it holds. Null comes first. A column that
+    is already called ``<name>_cell`` is replaced.
+    """
+    for name in names:
+        placed = in_order(spark, rows.select(F.col(name).alias("name")).distinct(), ["name"], "sorted-names")
+        cells = placed.select("name", F.expr(f"int(rank * {1 << bits} div total)").alias(f"{name}_cell"))
+        whole = rows.drop(f"{name}_cell").select(F.struct("*").alias("row"))
+        rows = (whole.join(cells, F.col("row").getField(name).eqNullSafe(F.col("name")), "left")
+                .select("row.*", f"{name}_cell"))
+    return rows
 
 
 def sized_cell(value: Column, bits: int) -> Column:
@@ -71,21 +100,10 @@ def hilbert_shards(spark: SparkSession, rows: DataFrame, cells: list[Column], ti
     Shards are runs along the curve whose row counts differ by one at most;
     with fewer rows than shards, some are empty. ``ties`` order the rows of a
     cell. The input row is returned as one struct, so its column names cannot
-    clash. The sorted rows are written once to the shared folder, and their
-    ranks come from the row count of each written part.
+    clash.
     """
-    folder = new_run_dir(spark, "hilbert-order")
     keyed = rows.select(F.struct("*").alias("row"), hilbert_index(cells, bits).alias("place"))
-    order = ["place", *(F.col("row").getField(t) for t in ties)]
-    (keyed.repartitionByRange(*order).sortWithinPartitions(*order)
-     .select("row", F.monotonically_increasing_id().alias("at")).write.parquet(folder))
-    written = (spark.read.parquet(folder)
-               .select("row", F.shiftright("at", 33).alias("part"), F.col("at").bitwiseAND(F.lit((1 << 33) - 1)).alias("at")))
-    parts = written.groupBy("part").agg(F.count(F.lit(1)).alias("size"))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"),
-                           F.sum("size").over(Window.partitionBy()).alias("total"))
-    ranked = written.join(offsets, "part").withColumn("rank", F.col("before") + F.col("at"))
+    ranked = in_order(spark, keyed, ["place", *(F.col("row").getField(t) for t in ties)], "hilbert-order")
     return (ranked.withColumn("shard", F.expr(f"int(rank * {shards} div total)"))
             .select("row", "shard", F.expr(f"rank - (shard * total + {shards - 1}) div {shards}").alias("slot")))
 
