@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..workspace import shuffle_partitions
+
 # The largest table of repeated user ids that is broadcast (about 16 bytes a row);
 # beyond it the weight join is an ordinary shuffled join.
 BROADCAST_REPEAT_ROWS = 2_000_000
@@ -15,6 +17,16 @@ def row_weight(df: DataFrame) -> Column:
     return F.col("w") if "w" in df.columns else F.lit(1).cast("bigint")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` shuffled by ``keys`` over all shuffle partitions of the session, ahead of a grouping by them.
+
+    For keys with almost as many groups as rows. Combining those before the
+    shuffle saves little, and a task would hold the groups of a whole file or
+    of a hot track; after it, a task holds its share of the groups only.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def join_with_suffixes(left: DataFrame, right: DataFrame, on: list[str], how: str = "left",
                        suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
     """Equi-join on ``on`` keeping left columns, then the right's non-key columns.

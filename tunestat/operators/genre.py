@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import week_start
-from .enrich import row_weight
+from .enrich import row_weight, spread
 from .frequency import top_k, top_k_by_count
 
 
@@ -56,10 +56,16 @@ def genre_day_over_day(plays: DataFrame) -> DataFrame:
             .withColumn("day_change", F.col("listen_count") - F.col("previous_count")))
 
 
+def _plays_and_listeners(plays: DataFrame, *keys: str) -> DataFrame:
+    """Plays and distinct listeners per group; the plays of one listener are counted first."""
+    narrow = plays.select(*keys, "user_id", row_weight(plays).alias("w"))
+    by_listener = spread(narrow, *keys, "user_id").groupBy(*keys, "user_id").agg(F.sum("w").alias("plays"))
+    return by_listener.groupBy(*keys).agg(F.sum("plays").alias("plays"), F.count("user_id").alias("listeners"))
+
+
 def genre_hourly_plays(plays: DataFrame) -> DataFrame:
     """Plays and distinct listeners per date, hour and genre."""
-    return matched(plays).groupBy("date", "hour", "track_genre").agg(
-        F.sum(row_weight(plays)).alias("plays"), F.countDistinct("user_id").alias("listeners"))
+    return _plays_and_listeners(matched(plays), "date", "hour", "track_genre")
 
 
 def top_tracks_per_genre_day(plays: DataFrame, k: int = 10) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import wallclock_micros
-from ..workspace import ensure_checkpoint_dir
+from ..workspace import ensure_checkpoint_dir, shuffle_partitions
 from .running import exact_percentiles
 
 
@@ -102,20 +102,6 @@ def _scan(carry: dict, gap_us: int):
     return run
 
 
-def scan_partitions(spark: SparkSession) -> int:
-    """Range partitions for an ordered scan: the larger of the session's shuffle partition settings.
-
-    A cluster sizes ``spark.sql.shuffle.partitions`` (or the adaptive initial
-    partition number) to its data; each range partition is sorted in one task,
-    so aim for roughly one to two million plays per partition.
-    """
-    counts = [int(spark.conf.get("spark.sql.shuffle.partitions"))]
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    if initial:
-        counts.append(int(initial))
-    return max(counts)
-
-
 def ordered_scan(spark: SparkSession, plays: DataFrame, gap_us: int = SESSION_GAP_US,
                  num_partitions: int | None = None) -> DataFrame:
     """Each play with the previous play of the same listener and the start of its session.
@@ -125,7 +111,7 @@ def ordered_scan(spark: SparkSession, plays: DataFrame, gap_us: int = SESSION_GA
     microsecond of the first play of the session.
     """
     ensure_checkpoint_dir(spark)
-    n = num_partitions or scan_partitions(spark)
+    n = num_partitions or shuffle_partitions(spark)
     keyed = plays.select("user_id", "track_id", "listen_time",
                          wallclock_micros(F.col("listen_time")).alias("us"))
     ranged = (keyed.repartitionByRange(n, "user_id", "us", "track_id")

@@ -37,6 +37,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/tunestat/rdd-checkpoints")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Partitions for a shuffle whose tasks must stay small: the larger of the session's two settings.
+
+    A cluster sizes ``spark.sql.shuffle.partitions`` (or the adaptive initial
+    partition number) to its data; aim for roughly one to two million plays
+    per partition.
+    """
+    counts = [int(spark.conf.get("spark.sql.shuffle.partitions"))]
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    if initial:
+        counts.append(int(initial))
+    return max(counts)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
