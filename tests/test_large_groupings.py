@@ -23,6 +23,7 @@ def _plan(df):
 
 @pytest.mark.parametrize("group, want", [
     (genre.genre_hourly_plays, {(DAY, 7, "rock", 6, 3), (DAY, 7, "jazz", 1, 0)}),
+    (genre.artist_daily_plays, {(DAY, "A", 6, 3), (DAY, "B", 1, 0)}),
 ])
 def test_plays_are_spread_before_they_are_grouped(spark, group, want):
     got = group(spark.createDataFrame(ROWS, SCHEMA))

@@ -82,8 +82,7 @@ def top_artists_per_hour_k(plays: DataFrame, k: int = 5) -> DataFrame:
 
 def artist_daily_plays(plays: DataFrame) -> DataFrame:
     """Per date and artist value: plays and distinct listeners."""
-    return plays.where(F.col("artists").isNotNull()).groupBy("date", "artists").agg(
-        F.sum(row_weight(plays)).alias("plays"), F.countDistinct("user_id").alias("listeners"))
+    return _plays_and_listeners(plays.where(F.col("artists").isNotNull()), "date", "artists")
 
 
 def artist_weekly_trending(plays: DataFrame, k: int = 10) -> DataFrame:
