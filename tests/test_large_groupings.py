@@ -7,7 +7,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from tunestat.operators import genre
+from tunestat.operators import enrich, genre
 
 # Made-up plays: one track holds most of them; listener 1 plays it on two joined rows.
 DAY = dt.date(2024, 3, 1)
@@ -24,6 +24,8 @@ def _plan(df):
 @pytest.mark.parametrize("group, want", [
     (genre.genre_hourly_plays, {(DAY, 7, "rock", 6, 3), (DAY, 7, "jazz", 1, 0)}),
     (genre.artist_daily_plays, {(DAY, "A", 6, 3), (DAY, "B", 1, 0)}),
+    (enrich.hour_counts, {(DAY, 7, "t1", None, 6, True), (DAY, 7, "t2", None, 1, True), (DAY, 7, None, 1, 4, False),
+                          (DAY, 7, None, 2, 1, False), (DAY, 7, None, 3, 1, False), (DAY, 7, None, None, 1, False)}),
 ])
 def test_plays_are_spread_before_they_are_grouped(spark, group, want):
     got = group(spark.createDataFrame(ROWS, SCHEMA))

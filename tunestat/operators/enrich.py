@@ -102,12 +102,13 @@ def hour_counts(plays: DataFrame) -> DataFrame:
     """Clean plays collapsed to one row per date, hour and track, and one per date, hour and listener.
 
     ``by_track`` tells the two kinds apart; ``w`` is the weighted number of
-    plays. Both come from one scan and combine map-side, so this small table
-    can be written once and read for every KPI.
+    plays. Both come from one scan, so this small table can be written once
+    and read for every KPI. The plays of a track and hour meet in one task first.
     """
     keys = ["date", "hour"]
-    return (plays.groupingSets([[*keys, "track_id"], [*keys, "user_id"]], *keys, "track_id", "user_id")
-            .agg(F.sum(row_weight(plays)).alias("w"), (F.grouping("user_id") == 1).alias("by_track")))
+    narrow = plays.select(*keys, "track_id", "user_id", row_weight(plays).alias("w"))
+    return (spread(narrow, *keys, "track_id").groupingSets([[*keys, "track_id"], [*keys, "user_id"]], *keys, "track_id", "user_id")
+            .agg(F.sum("w").alias("w"), (F.grouping("user_id") == 1).alias("by_track")))
 
 
 def track_hour_plays(plays: DataFrame, tracks: DataFrame) -> DataFrame:
