@@ -26,6 +26,8 @@ def _plan(df):
     (genre.artist_daily_plays, {(DAY, "A", 6, 3), (DAY, "B", 1, 0)}),
     (enrich.hour_counts, {(DAY, 7, "t1", None, 6, True), (DAY, 7, "t2", None, 1, True), (DAY, 7, None, 1, 4, False),
                           (DAY, 7, None, 2, 1, False), (DAY, 7, None, 3, 1, False), (DAY, 7, None, None, 1, False)}),
+    (lambda plays: enrich.track_hour_plays(plays, plays.sparkSession.createDataFrame([("t1",)], "track_id string")),
+     {(DAY, 7, "t1", 6), (DAY, 7, "t2", 1)}),
 ])
 def test_plays_are_spread_before_they_are_grouped(spark, group, want):
     got = group(spark.createDataFrame(ROWS, SCHEMA))

@@ -114,11 +114,12 @@ def hour_counts(plays: DataFrame) -> DataFrame:
 def track_hour_plays(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     """Plays collapsed to one weighted row per (date, hour, track_id), joined to every clean track row.
 
-    ``plays`` are clean plays, weighted (``w``) or not. The grouping combines
-    map-side, so a track holding a large share of all plays arrives at the
-    track join as at most one row per date and hour, and the join never sees a
-    hot key. The result is a weighted play table for every count, mean and
+    ``plays`` are clean plays, weighted (``w``) or not. A track holding a large
+    share of all plays arrives at the track join as at most one row per date
+    and hour, so the join never sees a hot key. The result is a weighted play table for every count, mean and
     most-played value by date, hour or track attribute; it has no user column.
     """
-    counts = plays.groupBy("date", "hour", "track_id").agg(F.sum(row_weight(plays)).alias("w"))
+    keys = ["date", "hour", "track_id"]
+    narrow = plays.select(*keys, row_weight(plays).alias("w"))
+    counts = spread(narrow, *keys).groupBy(*keys).agg(F.sum("w").alias("w"))
     return join_with_suffixes(counts, tracks, ["track_id"], "left")
