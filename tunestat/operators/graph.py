@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..workspace import ensure_checkpoint_dir
 from .components import connected_components
+from .enrich import spread
 
 DAMPING = 0.85
 
@@ -79,8 +80,8 @@ def artist_components(spark: SparkSession, plays: DataFrame) -> DataFrame:
     their distinct artists, listeners and dates.
     """
     ensure_checkpoint_dir(spark)
-    listens = (plays.where(F.col("artists").isNotNull())
-               .select("artists", "user_id", "date").distinct().checkpoint())
+    keys = ["artists", "user_id", "date"]
+    listens = spread(plays.where(F.col("artists").isNotNull()).select(*keys), *keys).distinct().checkpoint()
     found = connected_components(spark, colisten_edges(listens))
     return (listens.select(F.col("artists").alias("node")).distinct().join(found, "node", "left")
             .select(F.col("node").alias("artists"), F.coalesce("component", "node").alias("component")))
