@@ -172,3 +172,19 @@ def test_every_track_can_be_recommended(spark):
     plays = spark.createDataFrame(rows, "user_id bigint, track_id string")
     recs = models.recommend_tracks(spark, plays, tracks, k=3, max_iter=3).where("user_id = 0").collect()
     assert len(recs) == 3 and {r["track_id"] for r in recs} <= {"t60", "t61", "t62", "t63"}
+
+
+def test_best_unseen_items_over_many_tiles(spark):
+    # Made-up vectors of nearly equal length and direction: single precision alone cannot put them in order.
+    rng = np.random.default_rng(5)
+    items = (1 + 1e-6 * rng.random((3 * products.ITEMS, 4))).astype("float32")
+    users = rng.exponential(size=(6, 4)).astype("float32")
+    frames = (spark.createDataFrame([(u, v.tolist()) for u, v in enumerate(users)], "uid int, uf array<float>"),
+              spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(items)], "iid int, tf array<float>"),
+              spark.createDataFrame([(0, 5)], "uid int, iid int"))
+    models.ensure_checkpoint_dir(spark)
+    got = {(r["uid"], r["place"]): r["iid"] for r in products.best_unseen(spark, *frames, k=5).collect()}
+    for u in range(6):
+        scores = (users[u].astype(float) * items.astype(float)).sum(axis=1)
+        want = [i for i in np.lexsort((np.arange(len(items)), -scores)) if (u, i) != (0, 5)][:5]
+        assert [got[u, place] for place in range(1, 6)] == want
