@@ -85,6 +85,24 @@ def test_pagerank_matches_power_iteration(spark):
         assert abs(got[n] - r[ix[n]]) <= 1e-3 * r[ix[n]]
 
 
+def test_pagerank_stops_once_every_score_is_close(spark):
+    # Made-up graph: 400 nodes with up to twelve links each, most of them to low numbers.
+    n, rng = 400, np.random.default_rng(1)
+    edges = sorted({(s, int(d)) for s in range(n) for d in rng.random(12) ** 2 * n if int(d) != s})
+    m = np.zeros((n, n))
+    for s, d in edges:
+        m[d, s] = 1
+    r = np.full(n, 1 / n)
+    for _ in range(300):
+        r = 0.15 / n + 0.85 * (m @ (r / m.sum(0)))
+    name = "{:022d}".format
+    got = dict(graph.pagerank(
+        spark, spark.createDataFrame([(name(i),) for i in range(n)], "node string"),
+        spark.createDataFrame([(name(s), name(d), 1) for s, d in edges], "src string, dst string, weight bigint"),
+        max_iter=13).collect())
+    assert len(got) == n and all(abs(got[name(i)] - r[i]) <= 1e-4 * r[i] for i in range(n))
+
+
 def test_components_label_with_smallest_member(spark):
     # Made-up graph: a chain b-c-a, a pair x-y and a self loop on z, which has no other node to join.
     edges = spark.createDataFrame([("b", "c"), ("c", "a"), ("y", "x"), ("z", "z")], "a string, b string")

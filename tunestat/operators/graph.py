@@ -7,6 +7,8 @@ one or two scalars per iteration to decide whether to stop.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,45 +19,63 @@ from .enrich import spread
 DAMPING = 0.85
 
 
+def _largest_step(n: int, damping: float, rel_tol: float) -> float:
+    """The largest relative change of any score at which every score is within ``rel_tol`` of its limit.
+
+    The error left is the sum of all later changes. None of them exceeds the
+    last relative change, and together they fade by ``damping`` a step, so
+    after ``steps`` of them the rest is below one more such change even for
+    the smallest possible score, (1 - damping) / n.
+    """
+    steps = math.ceil(math.log(n / (1 - damping) ** 2) / -math.log(damping))
+    return rel_tol / (steps + 1)
+
+
 def pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
              rel_tol: float = 1e-4, max_iter: int = 300) -> DataFrame:
     """Weighted PageRank: score per node, summing to 1.
 
     nodes: ``node``; edges: ``src, dst, weight`` (weights > 0). A node passes
     its score along out-edges in proportion to weight; a node with no out-edge
-    spreads it evenly over all nodes. Iterates until the L1 change bounds every
-    score's error below ``rel_tol`` of the smallest possible score,
-    (1 - damping) / N.
+    spreads it evenly over all nodes. Iterates until every score is within
+    ``rel_tol`` of its limit.
+
+    Every iteration shuffles all edges, so nodes are numbered first and edges
+    carry two numbers and their weight only.
     """
     ensure_checkpoint_dir(spark)
-    out_w = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").cast("double").alias("out_w"))
-    base = nodes.select("node").distinct().join(out_w, "node", "left").checkpoint()
-    n = base.count()
+    ids = nodes.select("node").distinct().withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    n = ids.count()
     if n == 0:
         return spark.createDataFrame([], "node string, score double")
-    # Edges with their normalised weight, hash-partitioned by source for the per-iteration join.
-    flow = (edges.join(out_w.withColumnRenamed("node", "src"), "src")
-            .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("share"))
-            .repartition("src").checkpoint())
-    ranks = base.select("node", "out_w", F.lit(1.0 / n).alias("score")).checkpoint()
+    # Weight towards an unlisted node still counts as passed on, so such edges stay, with a null target.
+    links = (edges.join(ids.select(F.col("node").alias("src"), F.col("id").alias("source")), "src")
+             .join(ids.select(F.col("node").alias("dst"), F.col("id").alias("target")), "dst", "left")
+             .select("source", "target", "weight").repartition("source").checkpoint())
+    out_w = links.groupBy(F.col("source").alias("id")).agg(F.sum("weight").cast("double").alias("out_w"))
+    base = ids.select("id").join(out_w, "id", "left").checkpoint()
+    total = base.agg(F.sum("out_w")).first()[0]
+    # Listeners leave a track about as often as they reach it, so its share of the weight is near its score.
+    start = F.lit(1.0 / n) if total is None else F.coalesce("out_w", F.lit(0.0)) / total
+    ranks = base.select("id", "out_w", (F.lit((1 - damping) / n) + F.lit(damping) * start).alias("score"))
     dangling = ranks.where(F.col("out_w").isNull()).agg(F.sum("score")).first()[0] or 0.0
-    # L1 contraction: error <= damping / (1 - damping) * change; bound it by rel_tol * (1 - damping) / n.
-    stop = rel_tol * (1 - damping) / n * (1 - damping) / damping
+    stop = _largest_step(n, damping, rel_tol)
     for _ in range(max_iter):
-        inflow = (flow.join(ranks.select(F.col("node").alias("src"), "score"), "src")
-                  .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("score") * F.col("share")).alias("inflow")))
-        new = (ranks.select("node", "out_w", F.col("score").alias("old"))
-               .join(inflow, "node", "left")
-               .select("node", "out_w", "old",
+        passed = ranks.select(F.col("id").alias("source"), (F.col("score") / F.col("out_w")).alias("unit"))
+        inflow = (links.join(passed, "source").groupBy(F.col("target").alias("id"))
+                  .agg(F.sum(F.col("unit") * F.col("weight")).alias("inflow")))
+        new = (ranks.select("id", "out_w", F.col("score").alias("old"))
+               .join(inflow, "id", "left")
+               .select("id", "out_w", "old",
                        (F.lit((1 - damping) / n)
                         + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n))).alias("score"))
                .checkpoint())
-        stats = new.agg(F.sum(F.abs(F.col("score") - F.col("old"))).alias("change"),
+        stats = new.agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score")).alias("change"),
                         F.sum(F.when(F.col("out_w").isNull(), F.col("score"))).alias("dangling")).first()
-        ranks = new.select("node", "out_w", "score")
+        ranks = new.select("id", "out_w", "score")
         dangling = stats["dangling"] or 0.0
         if stats["change"] <= stop:
-            return ranks.select("node", "score")
+            return ids.join(ranks, "id").select("node", "score")
     raise RuntimeError(f"PageRank did not converge in {max_iter} iterations")
 
 
