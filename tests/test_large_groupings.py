@@ -34,3 +34,8 @@ def test_plays_are_spread_before_they_are_grouped(spark, group, want):
     assert {tuple(r) for r in got.collect()} == want
     above, below = _plan(got.select(F.struct("*"))).split("REPARTITION_BY_NUM")
     assert "Aggregate" in above and "Aggregate" not in below
+
+
+def test_track_and_listener_counts_need_one_shuffle(spark):
+    plan = _plan(enrich.hour_counts(spark.createDataFrame(ROWS, SCHEMA)))
+    assert plan.count("Exchange") == 1

@@ -103,12 +103,16 @@ def hour_counts(plays: DataFrame) -> DataFrame:
 
     ``by_track`` tells the two kinds apart; ``w`` is the weighted number of
     plays. Both come from one scan, so this small table can be written once
-    and read for every KPI. The plays of a track and hour meet in one task first.
+    and read for every KPI. Each play is sent once for its track and once for
+    its listener, so that a task counts its share of the groups only.
     """
-    keys = ["date", "hour"]
-    narrow = plays.select(*keys, "track_id", "user_id", row_weight(plays).alias("w"))
-    return (spread(narrow, *keys, "track_id").groupingSets([[*keys, "track_id"], [*keys, "user_id"]], *keys, "track_id", "user_id")
-            .agg(F.sum("w").alias("w"), (F.grouping("user_id") == 1).alias("by_track")))
+    kinds = {c: plays.schema[c].dataType for c in ("track_id", "user_id")}
+    sides = [F.struct(*[(F.col(c) if c == kept else F.lit(None).cast(t)).alias(c) for c, t in kinds.items()],
+                      F.lit(kept == "track_id").alias("by_track")) for kept in kinds]
+    each = plays.select("date", "hour", row_weight(plays).alias("w"), F.inline(F.array(*sides)))
+    keys = ["date", "hour", *kinds, "by_track"]
+    return (spread(each, *keys).groupBy(*keys).agg(F.sum("w").alias("w"))
+            .select("date", "hour", *kinds, "w", "by_track"))
 
 
 def track_hour_plays(plays: DataFrame, tracks: DataFrame) -> DataFrame:
