@@ -7,7 +7,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from tunestat.operators import enrich, genre
+from tunestat.operators import enrich, genre, kpis
 
 # Made-up plays: one track holds most of them; listener 1 plays it on two joined rows.
 DAY = dt.date(2024, 3, 1)
@@ -39,3 +39,10 @@ def test_plays_are_spread_before_they_are_grouped(spark, group, want):
 def test_track_and_listener_counts_need_one_shuffle(spark):
     plan = _plan(enrich.hour_counts(spark.createDataFrame(ROWS, SCHEMA)))
     assert plan.count("Exchange") == 1
+
+
+def test_hourly_listeners_tracks_and_artists_are_spread_before_they_are_grouped(spark):
+    plays = spark.createDataFrame(ROWS, SCHEMA)
+    got = kpis.hourly_kpis_from_counts(plays, plays)
+    assert _plan(got).count("REPARTITION_BY_NUM") == 3
+    assert [tuple(r) for r in got.collect()] == [(DAY, 7.0, 3.0, 2 / 7, "A")]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.calendar import month_start, safe_ratio, week_start
-from .enrich import row_weight
+from .enrich import row_weight, spread
 from .frequency import most_frequent
 from .sql_views import ENRICHED_PLAYS_SQL
 
@@ -139,15 +139,17 @@ def hourly_kpis_from_counts(track_hours: DataFrame, plays: DataFrame, widen: boo
     ``track_hours`` comes from :func:`..enrich.track_hour_plays`; ``plays`` are
     the clean plays it was built from, or their distinct dates, hours and listeners. The joins keep every play, so distinct
     listeners and distinct tracks of an hour are those of the plays; joined
-    rows and artist counts are weighted sums over ``track_hours``. Each part is
-    a small aggregation, and distinct listeners shuffle on (date, hour,
-    user_id), so a busy hour or a looping account is spread out.
+    rows and artist counts are weighted sums over ``track_hours``. Listeners,
+    tracks and artists are shuffled before they are counted, as most occur once
+    an hour; a busy hour is spread out, since they are part of the key.
     """
     keys = ["date", "hour"]
-    listeners = plays.groupBy(*keys).agg(F.countDistinct("user_id").alias("unique_listeners"))
-    tracks = track_hours.groupBy(*keys).agg(
+    listeners = (spread(plays.select(*keys, "user_id"), *keys, "user_id").groupBy(*keys)
+                 .agg(F.countDistinct("user_id").alias("unique_listeners")))
+    tracks = spread(track_hours.select(*keys, "track_id", "w"), *keys, "track_id").groupBy(*keys).agg(
         F.countDistinct("track_id").alias("distinct_tracks"), F.sum("w").alias("rows"))
-    artist = most_frequent(track_hours, keys, "artists", out="top_artists_per_hour")
+    artist = most_frequent(spread(track_hours.select(*keys, "artists", "w"), *keys, "artists"), keys, "artists",
+                           out="top_artists_per_hour")
     out = (listeners.join(tracks, keys).join(artist, keys)
            .select(*keys, "unique_listeners",
                    safe_ratio(F.col("distinct_tracks"), F.col("rows")).alias("track_diversity_index"),
