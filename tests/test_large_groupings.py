@@ -36,11 +36,25 @@ def test_plays_are_spread_before_they_are_grouped(spark, group, want):
     assert "Aggregate" in above and "Aggregate" not in below
 
 
+def _first_grouping(df):
+    """The lowest aggregate of the plan and what lies below it, scans left out."""
+    lines = [line for line in _plan(df).splitlines() if "Aggregate" in line or "Exchange" in line]
+    lowest = max(i for i, line in enumerate(lines) if "Aggregate" in line)
+    return lines[lowest:]
+
+
 def test_track_and_listener_counts_need_one_shuffle(spark):
     plan = _plan(enrich.hour_counts(spark.createDataFrame(ROWS, SCHEMA)))
     assert plan.count("Exchange") == 1
 
 
+def test_genre_kpis_are_spread_before_they_are_grouped(spark):
+    plays = spark.createDataFrame(ROWS, SCHEMA).withColumns({"duration_ms": F.lit(1000), "popularity": F.col("hour")})
+    got = kpis.daily_kpis(plays)
+    assert {tuple(r) for r in got.collect()} == {(DAY, "rock", 6.0, 1000.0, 7.0, "t1"), (DAY, "jazz", 1.0, 1000.0, 7.0, "t2")}
+    assert "REPARTITION_BY_NUM" in _first_grouping(got)[1]
+
+
 def test_hourly_listeners_tracks_and_artists_are_spread_before_they_are_grouped(spark):
     plays = spark.createDataFrame(ROWS, SCHEMA)
     got = kpis.hourly_kpis_from_counts(plays, plays)

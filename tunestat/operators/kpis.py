@@ -57,16 +57,15 @@ def genre_kpis(plays: DataFrame, period: Column, period_name: str) -> DataFrame:
 
     Only joined rows with a genre count (unmatched plays have none). Means are per
     play, not per distinct track, and are computed over all rows of the period.
-    First level: counts and sums per (period, genre, track_id), combined
-    map-side. Second level: totals and the top track per (period, genre).
+    First level: counts and sums per (period, genre, track_id), which are
+    almost as many as weighted plays, so these are shuffled first. Second
+    level: totals and the top track per (period, genre).
     Rows of weighted plays count ``w`` times.
     """
-    per_track = (
-        plays.where(F.col("track_genre").isNotNull())
-        .withColumn(period_name, period)
-        .groupBy(period_name, "track_genre", "track_id")
-        .agg(*_track_sums(row_weight(plays)))
-    )
+    keys = [period_name, "track_genre", "track_id"]
+    matched = plays.where(F.col("track_genre").isNotNull()).select(
+        period.alias(period_name), *keys[1:], "duration_ms", "popularity", row_weight(plays).alias("w"))
+    per_track = spread(matched, *keys).groupBy(*keys).agg(*_track_sums(F.col("w")))
     return _genre_level(per_track, period_name)
 
 
