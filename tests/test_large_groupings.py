@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tunestat.operators import enrich, genre, kpis
+from tunestat.plans.batch import write_enriched_plays
 
 # Made-up plays: one track holds most of them; listener 1 plays it on two joined rows.
 DAY = dt.date(2024, 3, 1)
@@ -60,3 +61,25 @@ def test_hourly_listeners_tracks_and_artists_are_spread_before_they_are_grouped(
     got = kpis.hourly_kpis_from_counts(plays, plays)
     assert _plan(got).count("REPARTITION_BY_NUM") == 3
     assert [tuple(r) for r in got.collect()] == [(DAY, 7.0, 3.0, 2 / 7, "A")]
+
+
+def test_enriched_plays_are_written_where_their_tracks_are_joined(spark, scratch):
+    # Made-up plays over 40 days; track 0 has two rows, track 9 none, user 1 two rows, and "note" is in every table.
+    plays = spark.range(2000).selectExpr(
+        "id % 7 user_id", "string(id % 10) track_id", "timestamp_ntz'2024-03-01' + make_dt_interval(int(id % 40)) listen_time",
+        "'p' note").withColumn("date", F.to_date("listen_time"))
+    tracks = spark.createDataFrame([(str(i % 9), f"t{i}", "t") for i in range(10)], "track_id string, name string, note string")
+    users = spark.createDataFrame([(1, "a", "u"), (1, "b", "u"), (2, "c", "u")], "user_id bigint, name string, note string")
+    layout = enrich.time_layout(plays, tracks, slot_plays=50)
+    assert (len(layout.starts), layout.shares) == (15, 3)
+    assert enrich.time_layout(plays, tracks) is None
+
+    want = enrich.enrich_plays(plays, tracks, users)
+    placed = enrich.enrich_plays(plays, tracks, users, layout)
+    assert placed.schema == want.schema
+    above_join = _plan(placed).split("Join")[0]
+    assert "Exchange" not in above_join
+    days = placed.groupBy(F.spark_partition_id()).agg(F.count_distinct("date").alias("days"))
+    assert days.agg(F.max("days")).first()[0] <= 5
+    got = write_enriched_plays(spark, placed, f"{scratch}/plays", placed=True)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))

@@ -32,10 +32,10 @@ def clean_plays(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
-def enriched(spark: SparkSession, root: str) -> DataFrame:
+def enriched(spark: SparkSession, root: str, layout: enrich.TimeLayout | None = None) -> DataFrame:
     """The enriched play fact table as a lazy DataFrame."""
     c = clean_plays(spark, root)
-    return enrich.enrich_plays(c["streams"], c["tracks"], c["users"])
+    return enrich.enrich_plays(c["streams"], c["tracks"], c["users"], layout)
 
 
 def kpi_plays(spark: SparkSession, root: str) -> DataFrame:
@@ -78,8 +78,10 @@ def enriched_plays(spark: SparkSession, root: str) -> DataFrame:
     """Write the enriched play table partitioned by date and return it read back."""
     from .plans.batch import write_enriched_plays
 
+    t = _prepared(spark, root)
+    layout = enrich.time_layout(t["streams"], t["tracks"])
     path = workspace.new_run_dir(spark, "enriched-plays")
-    return write_enriched_plays(spark, enriched(spark, root), path)
+    return write_enriched_plays(spark, enriched(spark, root, layout), path, placed=layout is not None)
 
 
 def daily_kpis(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,11 @@ from ..workspace import shuffle_partitions
 # The largest table of repeated user ids that is broadcast (about 16 bytes a row);
 # beyond it the weight join is an ordinary shuffled join.
 BROADCAST_REPEAT_ROWS = 2_000_000
+# About how many plays a task joins to tracks and writes when plays are laid out by time.
+SLOT_PLAYS = 500_000
+# Into how many ranges of listening time plays are laid out. More ranges give each task
+# fewer dates, so fewer and larger files, but every track row is sent once per range.
+TIME_RANGES = 16
 
 
 def row_weight(df: DataFrame) -> Column:
@@ -44,7 +52,45 @@ def join_with_suffixes(left: DataFrame, right: DataFrame, on: list[str], how: st
     return left.join(right, cond, how).select(*out)
 
 
-def enrich_plays(plays: DataFrame, tracks: DataFrame, users: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class TimeLayout:
+    """Partitions for the track join of plays that hold few dates each: one per time range and share of the track ids."""
+
+    starts: tuple[str, ...]  # the first listening time of every range but the earliest
+    shares: int
+
+    def place(self, rows: DataFrame, time_range: Column) -> DataFrame:
+        """``rows`` with the number of their partition as ``_slot``, moved there."""
+        share = F.pmod(F.hash("track_id"), F.lit(self.shares))
+        placed = rows.select("*", time_range.alias("_slot")).withColumn("_slot", F.col("_slot") * self.shares + share)
+        return placed.repartitionById((len(self.starts) + 1) * self.shares, F.col("_slot"))
+
+    def place_plays(self, plays: DataFrame) -> DataFrame:
+        time = plays.schema["listen_time"].dataType
+        reached = [F.when(F.col("listen_time") >= F.lit(s).cast(time), 1).otherwise(0) for s in self.starts]
+        return self.place(plays, sum(reached, F.lit(0)))
+
+    def place_tracks(self, tracks: DataFrame) -> DataFrame:
+        """Every track row once for each time range."""
+        return self.place(tracks, F.explode(F.sequence(F.lit(0), F.lit(len(self.starts)))))
+
+
+def time_layout(plays: DataFrame, tracks: DataFrame, slot_plays: int = SLOT_PLAYS) -> TimeLayout | None:
+    """A layout with equal numbers of plays in each time range, and about ``slot_plays`` or fewer in a partition.
+
+    None if one partition is enough, or if the copies of the track rows would
+    outnumber the plays. The tables need not be clean: they decide where rows
+    go, not which rows there are.
+    """
+    time = F.col("listen_time").try_cast("timestamp_ntz")
+    cuts = [i / TIME_RANGES for i in range(1, TIME_RANGES)]
+    count, starts = plays.agg(F.count(time), F.percentile_approx(time, cuts, 1000).cast("array<string>")).first()
+    if count <= slot_plays or tracks.count() * TIME_RANGES > count:
+        return None
+    return TimeLayout(tuple(starts), ceil(count / slot_plays / TIME_RANGES))
+
+
+def enrich_plays(plays: DataFrame, tracks: DataFrame, users: DataFrame, layout: TimeLayout | None = None) -> DataFrame:
     """Clean plays joined to every clean track row and then every users row.
 
     Both joins are left joins on exact ids: unmatched plays stay with nulls and
@@ -52,9 +98,18 @@ def enrich_plays(plays: DataFrame, tracks: DataFrame, users: DataFrame) -> DataF
     Join strategy is left to the planner: adaptive execution turns a join into a
     broadcast when the measured dimension is small and splits a hot key of the
     play side when it is not.
+
+    With a ``layout`` the same rows come out in partitions of few dates, ready
+    to be written by date. The wide track columns are then joined last, where
+    the plays already are, and are never shuffled with them.
     """
-    with_tracks = join_with_suffixes(plays, tracks, ["track_id"], "left")
-    return join_with_suffixes(with_tracks, users, ["user_id"], "left")
+    joined = join_with_suffixes(join_with_suffixes(plays, tracks, ["track_id"]), users, ["user_id"])
+    if layout is None:
+        return joined
+    with_users = join_with_suffixes(plays, users, ["user_id"])
+    placed = join_with_suffixes(layout.place_plays(with_users), layout.place_tracks(tracks), ["track_id", "_slot"])
+    n, m, names = len(plays.columns), len(with_users.columns), placed.columns
+    return placed.select(*names[:n], *names[m + 1:], *names[n:m]).toDF(*joined.columns)
 
 
 def user_multiplicity(users: DataFrame) -> DataFrame:

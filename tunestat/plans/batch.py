@@ -23,21 +23,25 @@ KPI_SCHEMAS = {"daily": DAILY_KPIS, "hourly": HOURLY_KPIS}
 KPI_KEYS = {"daily": ["date", "track_genre"], "hourly": ["date", "hour"]}
 
 
-def write_by_date(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_by_date(df: DataFrame, path: str, mode: str = "overwrite", placed: bool = False) -> None:
     """Write a table partitioned by date.
 
     The rebalance hint lets adaptive execution split a heavy date over several
     files and merge light ones, so a date holding a third of the rows does not
-    become one task.
+    become one task. Rows already ``placed`` in partitions of few dates are
+    written from there, without another shuffle.
     """
-    (df.hint("rebalance", "date").write.mode(mode)
+    ((df if placed else df.hint("rebalance", "date")).write.mode(mode)
        .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path))
 
 
-def write_enriched_plays(spark: SparkSession, plays: DataFrame, path: str) -> DataFrame:
-    """Write the enriched plays partitioned by date; return the table read back in column order."""
+def write_enriched_plays(spark: SparkSession, plays: DataFrame, path: str, placed: bool = False) -> DataFrame:
+    """Write the enriched plays partitioned by date; return the table read back in column order.
+
+    ``placed`` tells that they were joined with a :class:`~tunestat.operators.enrich.TimeLayout`.
+    """
     columns = list(plays.columns)
-    write_by_date(plays, path)
+    write_by_date(plays, path, placed=placed)
     return spark.read.schema(plays.schema).parquet(path).select(*columns)
 
 
