@@ -53,6 +53,26 @@ def test_clashes_of_a_looping_account_match_all_pairs(spark):
     assert got == want and 0 in want
 
 
+def test_only_plays_that_can_meet_are_counted_for_clashes(spark):
+    # Made-up plays: one platform only, two that meet past a full hour (one twice), a nine-hour play with a short one
+    # inside, a border without overlap, and rows without account, platform or length.
+    at = lambda h, m=0: T(2024, 3, 1, h, m)
+    minute = 60_000
+    rows = [(1, "t", at(10), 5 * minute, "ios"), (1, "t", at(10, 2), 5 * minute, "ios"), (1, "t", at(13), 5 * minute, "web"),
+            (2, "t", at(10, 50), 20 * minute, "ios"), (2, "t", at(10, 50), 20 * minute, "ios"), (2, "t", at(11, 5), minute, "web"),
+            (2, "t", at(15), minute, "ios"), (3, "t", at(8), 9 * HOUR, "ios"), (3, "t", at(12, 10), minute, "tv"), (3, "t", at(20), minute, "tv"),
+            (4, "t", at(10), 10 * minute, "ios"), (4, "t", at(10, 10), minute, "web"), (4, "t", at(10, 5), 0, "web"),
+            (None, "t", at(10), HOUR, "ios"), (None, "t", at(10), HOUR, "web"), (5, "t", at(10), HOUR, None), (5, "t", at(10), HOUR, "web"),
+            (5, "t", at(10), None, "ios")]
+    plays = spark.createDataFrame(rows, STREAMS)
+    kept = {(r["user_id"], r["platform"], r["copies"], (r["end"] - r["start"]) // (1000 * minute))
+            for r in overlap.meeting_plays(overlap.running_plays(plays)).collect()}
+    assert kept == {(2, "ios", 2, 20), (2, "web", 1, 1), (3, "ios", 1, 540), (3, "tv", 1, 1), (4, "ios", 1, 10), (4, "web", 1, 1),
+                    (5, None, 1, 60), (5, "web", 1, 60)}
+    got = {tuple(r) for r in overlap.account_sharing(plays).collect()}
+    assert got == {(2, 4, 3, at(11, 5)), (3, 3, 2, at(12, 10)), (5, 3, 1, at(10))}
+
+
 @pytest.fixture(scope="module")
 def catalog(spark):
     # Made-up catalog: a in two genres, b and c by the same artist.

account_sharing_report: count overlaps only where an account used two platforms

Symptom: The report shuffled every play about eight times, with its start and end as separate rows, although few plays run beside one on another platform.
Evidence: Over 2.8 million plays, 909 MB shuffle written and 1,040 MB read, streams scanned three times, 950 CPU seconds a GB, at most 168 MB of memory in a task.
Fix: Plays are moved once, by account and hour. Those whose account used one platform in the hours where they start or end are left out before overlaps are counted; accounts with a play through a whole hour keep all their plays.
Effect: at 1 GB of input CPU 1413 -> 660 s, shuffle 9.45 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 1.35 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 1007 -> 1208 MB; at 6 GB of input CPU 5892 -> 2218 s, shuffle 57.49 -> 9.16 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 8.09 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 604 -> 805 MB; with hot keys, at 1 GB of input CPU 1235 -> 735 s, shuffle 8.91 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.24 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 1040 -> 872 MB.

@@ -10,7 +10,7 @@ to fit in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import wallclock_micros
@@ -50,6 +50,26 @@ def peak_concurrent_plays(plays: DataFrame) -> DataFrame:
             .select("date", F.col("best.plays").alias("peak_plays"), _moment(-F.col("best.early")).alias("peak_time")))
 
 
+def meeting_plays(running: DataFrame) -> DataFrame:
+    """Distinct running plays, with their ``copies``, without most that meet no play of their account on another platform.
+
+    Plays that run at the same moment start or end in a common time slot, unless
+    one of them runs through a whole slot. So a play stays if its account used
+    several platforms in a slot where it starts or ends, or has such a long play.
+    """
+    same = ["user_id", "platform", "start", "end"]
+    first, last = F.floor(F.col("start") / HOUR_US), F.floor(F.col("end") / HOUR_US)
+    # The join below needs slots that are not null; asked for here, both its sides read the same shuffled plays.
+    seen = (running.select(*same, F.explode(F.array_distinct(F.array(first, last))).alias("slot"))
+            .where(F.col("slot").isNotNull()).repartition("user_id", "slot")
+            .groupBy(*same, "slot").agg(F.count(F.lit(1)).alias("copies")))
+    slots = (seen.groupBy("user_id", "slot", "platform").agg(F.max(last - first > 1).alias("long"))
+             .groupBy("user_id", "slot").agg((F.count(F.lit(1)) > 1).alias("shared"), F.max("long").alias("long"))
+             .withColumn("long", F.max("long").over(Window.partitionBy("user_id"))))
+    kept = seen.join(slots.where(F.col("shared") | F.col("long")), ["user_id", "slot"], "left_semi")
+    return kept.groupBy(*same).agg(F.first("copies").alias("copies"))
+
+
 def account_sharing(plays: DataFrame) -> DataFrame:
     """Per account that played on two platforms at once: all plays, clashing plays and the first clash.
 
@@ -57,7 +77,7 @@ def account_sharing(plays: DataFrame) -> DataFrame:
     there before its end, less those that ended there up to its start.
     """
     same = ["user_id", "platform", "start", "end"]
-    distinct = running_plays(plays).groupBy(*same).agg(F.count(F.lit(1)).alias("copies"))
+    distinct = meeting_plays(running_plays(plays))
     # On the doubled time line an end comes before a start of the same moment.
     edge = lambda time, starts: F.struct(time.alias("at"), F.lit(int(starts)).alias("starts"), F.lit(int(not starts)).alias("ends"))
     edges = (distinct.select("*", F.explode(F.array(edge(2 * F.col("start") + 1, True), edge(2 * F.col("end"), False))).alias("e"))
