@@ -49,6 +49,21 @@ def test_track_and_listener_counts_need_one_shuffle(spark):
     assert plan.count("Exchange") == 1
 
 
+def test_written_track_and_listener_counts_share_no_file(spark, scratch):
+    # Made-up plays, some twice and some without track or listener.
+    plays = spark.range(400).selectExpr("date'2024-03-01' date", "int(id % 24) hour", "if(id % 9 = 0, null, string(id % 50)) track_id",
+                                        "if(id % 7 = 0, null, id % 60) user_id", "id % 3 + 1 w")
+    plays = plays.union(plays.where("hour < 5"))
+    enrich.hour_counts(plays).write.parquet(f"{scratch}/counts")
+    stored = spark.read.parquet(f"{scratch}/counts")
+    assert {r[1] for r in stored.groupBy(F.input_file_name()).agg(F.countDistinct("by_track")).collect()} == {1}
+    for kept, lost, by_track in (("track_id", "user_id", True), ("user_id", "track_id", False)):
+        want = plays.groupBy("date", "hour", kept).agg(F.sum("w")).collect()
+        got = stored.where(F.col("by_track") == by_track)
+        assert sorted(map(repr, map(tuple, got.select("date", "hour", kept, "w").collect()))) == sorted(map(repr, map(tuple, want)))
+        assert got.where(F.col(lost).isNotNull()).isEmpty()
+
+
 def test_genre_kpis_are_spread_before_they_are_grouped(spark):
     plays = spark.createDataFrame(ROWS, SCHEMA).withColumns({"duration_ms": F.lit(1000), "popularity": F.col("hour")})
     got = kpis.daily_kpis(plays)

@@ -159,15 +159,20 @@ def hour_counts(plays: DataFrame) -> DataFrame:
     ``by_track`` tells the two kinds apart; ``w`` is the weighted number of
     plays. Both come from one scan, so this small table can be written once
     and read for every KPI. Each play is sent once for its track and once for
-    its listener, so that a task counts its share of the groups only.
+    its listener, so that a task counts its share of the groups only. No
+    partition holds both kinds: once written to Parquet, a reader of one kind
+    skips the files of the other by their statistics.
     """
     kinds = {c: plays.schema[c].dataType for c in ("track_id", "user_id")}
     sides = [F.struct(*[(F.col(c) if c == kept else F.lit(None).cast(t)).alias(c) for c, t in kinds.items()],
-                      F.lit(kept == "track_id").alias("by_track")) for kept in kinds]
+                      F.lit(int(kept == "track_id")).alias("_kind")) for kept in kinds]
     each = plays.select("date", "hour", row_weight(plays).alias("w"), F.inline(F.array(*sides)))
-    keys = ["date", "hour", *kinds, "by_track"]
-    return (spread(each, *keys).groupBy(*keys).agg(F.sum("w").alias("w"))
-            .select("date", "hour", *kinds, "w", "by_track"))
+    keys = ["date", "hour", *kinds]
+    shares = shuffle_partitions(plays.sparkSession)
+    slot = 2 * F.pmod(F.hash(*keys), F.lit(shares)) + F.col("_kind")
+    placed = each.select(*keys, "w", slot.alias("_slot")).repartitionById(2 * shares, F.col("_slot"))
+    return (placed.groupBy(*keys, "_slot").agg(F.sum("w").alias("w"))
+            .select(*keys, "w", (F.col("_slot") % 2 == 1).alias("by_track")))
 
 
 def track_hour_plays(plays: DataFrame, tracks: DataFrame) -> DataFrame:
