@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tunestat import jobs
-from tunestat.operators import feed
+from tunestat.operators import cleaning, enrich, feed
 from tunestat.sources.tables import read_sources, read_table
 from tunestat.streaming.feed_refresh import FeedRefresh, read_feed_stream
 
@@ -122,6 +122,20 @@ def test_streaming_refresh_any_split_and_restart_equals_batch(spark, data_dir, s
     assert_same_rows(refresh.read_quarantine().toPandas(), duck(root, feed.QUARANTINE_FEED_ROWS_SQL))
 
 
+def test_refreshes_do_not_read_users_again(spark, data_dir, scratch):
+    # Made-up accounts: one with two rows, two rows without an id.
+    path = f"{scratch}/users.parquet"
+    spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d"), (None, "e")], "user_id bigint, user_name string").write.parquet(path)
+    users = spark.read.parquet(path)
+    assert [tuple(r) for r in enrich.repeat_weights(users, store=f"{scratch}/repeats").collect()] == [(1, 2)]
+    assert enrich.repeat_weights(users.where("user_id = 2"), store=f"{scratch}/none").isEmpty()
+    sources = read_sources(spark, os.path.join(data_dir, "odd")) | {"users": users}
+    plays = cleaning.clean_streams(sources["streams"])
+    for kind in ("daily", "hourly"):
+        files = FeedRefresh(spark, f"{scratch}/state", sources)._kpis(kind, plays).inputFiles()
+        assert any("streams" in f for f in files) and not any("users.parquet" in f for f in files)
+
+
 def test_replaying_an_epoch_overwrites_its_own_rows(spark, data_dir, scratch):
     root = os.path.join(data_dir, "odd")
     refresh = _refresh(spark, root, os.path.join(scratch, "state"))

@@ -118,13 +118,18 @@ def user_multiplicity(users: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("user_rows")).where(F.col("user_rows") > 1))
 
 
-def repeat_weights(users: DataFrame, broadcast_rows: int = BROADCAST_REPEAT_ROWS) -> DataFrame:
+def repeat_weights(users: DataFrame, broadcast_rows: int = BROADCAST_REPEAT_ROWS, store: str | None = None) -> DataFrame:
     """The repeated user ids with their row counts, ready to join.
 
     The table is counted first and marked for broadcast only if it holds at most
-    ``broadcast_rows`` rows; beyond that it is joined like any other table.
+    ``broadcast_rows`` rows; beyond that it is joined like any other table. With
+    ``store``, a new folder, it is written there, so that users are read once
+    however often it is joined.
     """
     repeats = user_multiplicity(users)
+    if store:
+        repeats.write.parquet(store)
+        repeats = users.sparkSession.read.schema(repeats.schema).parquet(store)
     return F.broadcast(repeats) if repeats.count() <= broadcast_rows else repeats
 
 

@@ -23,6 +23,7 @@ idempotent writes make a restart resume without loss or double rows.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,7 +118,7 @@ class FeedRefresh:
     def _kpis(self, kind: str, plays: DataFrame) -> DataFrame:
         """A KPI table over clean plays, weighted by user rows and collapsed per track and hour."""
         if self._repeats is None:
-            self._repeats = enrich.repeat_weights(self.sources["users"])
+            self._repeats = enrich.repeat_weights(self.sources["users"], store=f"{self.root}/repeated_users/{uuid4().hex}")
         weighted = enrich.apply_weights(plays, self._repeats)
         track_hours = enrich.track_hour_plays(weighted, cleaning.clean_tracks(self.sources["tracks"]))
         if kind == "daily":
